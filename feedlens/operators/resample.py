@@ -170,8 +170,22 @@ def resampled_pvalues(
 
     Replicates whose sample size is below 2 still get a row, with a NULL p-value.
     """
-    spark = units.sparkSession
     tagged = tag_units(units.where(F.col(value).isNotNull()), arms, arm, test)
+    return pvalues_for_tagged(tagged, value, n, replicates, seed, unit, sizes)
+
+
+def pvalues_for_tagged(
+    tagged: DataFrame,
+    value: str,
+    n,
+    replicates,
+    seed: int,
+    unit: str = "user_id",
+    sizes: dict | None = None,
+) -> DataFrame:
+    """:func:`resampled_pvalues` for units already carrying ``_test`` and ``_arm``."""
+    spark = tagged.sparkSession
+    tagged = tagged.where(F.col(value).isNotNull())
     if sizes is None:
         sizes = arm_sizes(tagged)
     plans = plan_draws(sizes, n, replicates)
