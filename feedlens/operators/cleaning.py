@@ -98,3 +98,22 @@ def in_date_range(start, end, ts: str = "time") -> F.Column:
     group statistics skip data outside it.
     """
     return event_day(ts).between(F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date"))
+
+
+# The same cleaning stated in DuckDB SQL over a view named ``feed_actions``: CTEs
+# ``valid`` (normalised valid records, copies kept) and ``clean`` (one row per action).
+# Used as an independent statement of what the cleaning returns.
+CLEAN_ACTIONS_DUCKDB_CTE = """
+ws AS (SELECT ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11) AS chars),
+valid AS (
+  SELECT user_id, post_id, lower(trim(action, ws.chars)) AS action, time, gender, age,
+         country, trim(city, ws.chars) AS city, os, source, exp_group, ingest_time
+  FROM feed_actions, ws
+  WHERE lower(trim(action, ws.chars)) IN ('like', 'view')
+),
+clean AS (
+  SELECT user_id, post_id, action, time, CAST(time AS DATE) AS day, gender, age, country,
+         city, os, source, exp_group, min(ingest_time) AS ingest_time
+  FROM valid
+  GROUP BY user_id, post_id, action, time, gender, age, country, city, os, source, exp_group
+)"""

@@ -193,3 +193,45 @@ def daily_aa_rejection_rate_job(
     """Share of days whose daily A/A test rejects at ``alpha``."""
     rate = ttest.rejection_rate(daily_aa_tests_job(spark, data_dir), alpha)
     return rate.select(F.col("tests").alias("days"), "n_rejected", "n_undefined", "rejection_pct")
+
+
+# Reference statements in DuckDB SQL over views named after the input tables.
+_USER_CTR_CTE = f"""{cleaning.CLEAN_ACTIONS_DUCKDB_CTE},
+u AS (
+  SELECT user_id, exp_group, count_if(action = 'like')::BIGINT AS likes,
+         count_if(action = 'view')::BIGINT AS views,
+         count_if(action = 'like') / nullif(count_if(action = 'view'), 0) AS ctr
+  FROM clean
+  WHERE day BETWEEN DATE '2023-12-22' AND DATE '2023-12-28' AND exp_group IN (2, 3)
+  GROUP BY user_id, exp_group
+)"""
+
+USER_CTR_SQL = f"WITH {_USER_CTR_CTE} SELECT * FROM u"
+
+ARM_BALANCE_SQL = f"""
+WITH {_USER_CTR_CTE}
+SELECT exp_group, count(*)::BIGINT AS users, count(*) * 100.0 / sum(count(*)) OVER () AS share_pct
+FROM u GROUP BY exp_group
+"""
+
+CTR_HISTOGRAM_SQL = f"""
+WITH {_USER_CTR_CTE},
+v AS (SELECT exp_group, ctr FROM u WHERE ctr IS NOT NULL AND NOT isnan(ctr)),
+s AS (SELECT count(*) AS n, min(ctr) AS lo, max(ctr) AS hi,
+             quantile_cont(ctr, 0.25) AS q1, quantile_cont(ctr, 0.75) AS q3 FROM v),
+e AS (
+  SELECT CASE WHEN hi = lo THEN 1 ELSE greatest(ceil((hi - lo) / least(
+             greatest(2.0 * (q3 - q1) * pow(n, -1.0 / 3.0), (hi - lo) / sqrt(n) / 2.0),
+             (hi - lo) / (log2(n) + 1.0))), 1)::INT END AS k,
+         CASE WHEN hi = lo THEN lo - 0.5 ELSE lo END AS lo,
+         CASE WHEN hi = lo THEN 1.0 ELSE hi - lo END AS r
+  FROM s
+),
+b AS (SELECT v.exp_group, least(floor((ctr - e.lo) * e.k / e.r), e.k - 1)::INT AS bin FROM v, e),
+g AS (SELECT DISTINCT exp_group FROM v),
+grid AS (SELECT g.exp_group, unnest(range(0, e.k)) AS bin FROM g, e)
+SELECT grid.exp_group, grid.bin::INT AS bin, e.lo + grid.bin * e.r / e.k AS lower,
+       CASE WHEN grid.bin = e.k - 1 THEN e.lo + e.r ELSE e.lo + (grid.bin + 1) * e.r / e.k END AS upper,
+       (SELECT count(*) FROM b WHERE b.exp_group = grid.exp_group AND b.bin = grid.bin)::BIGINT AS n
+FROM grid, e
+"""

@@ -57,3 +57,12 @@ def delay_quantiles_approx_job(spark: SparkSession, data_dir: str, accuracy: int
     probs = F.array(*[F.lit(p) for p in DELAY_PROBS])
     q = delays.groupBy("day").agg(F.percentile_approx("delay", probs, accuracy).alias("qs"))
     return q.select("day", F.inline(F.arrays_zip(probs.alias("p"), F.col("qs").alias("delay_seconds"))))
+
+
+# Reference statement in DuckDB SQL over a view named ``feed_actions``.
+TOP_POSTS_SQL = f"""
+WITH {cleaning.CLEAN_ACTIONS_DUCKDB_CTE},
+c AS (SELECT post_id, count(*)::BIGINT AS views_est FROM clean WHERE action = 'view' AND post_id IS NOT NULL GROUP BY post_id)
+SELECT CAST(row_number() OVER (ORDER BY views_est DESC, post_id) AS INT) AS rank, post_id, views_est
+FROM c ORDER BY views_est DESC, post_id LIMIT 20
+"""

@@ -56,3 +56,59 @@ def user_ctr_by_assignment_job(
         .withColumnRenamed("assigned_group", "exp_group")
     )
     return metrics.user_ctr(tagged, start, end, arms)
+
+
+# Reference statements in DuckDB SQL over views named after the input tables.
+INGEST_ARM_ASSIGNMENTS_SQL = """
+SELECT arg_min(assignment_id, (recorded_at, assignment_id)) AS assignment_id, user_id, exp_group,
+       assigned_at, min(recorded_at) AS recorded_at,
+       lower(trim(arg_min(reason, (recorded_at, assignment_id)) FILTER (WHERE reason IS NOT NULL),
+                  ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) AS reason
+FROM arm_assignments WHERE exp_group IS NOT NULL
+GROUP BY user_id, assigned_at, exp_group
+"""
+
+_HISTORY_CTE = """
+r AS (
+  SELECT user_id, assigned_at, arg_max(exp_group, (recorded_at, assignment_id)) AS exp_group
+  FROM arm_assignments WHERE exp_group IS NOT NULL GROUP BY user_id, assigned_at
+),
+s AS (
+  SELECT *, lag(exp_group) OVER (PARTITION BY user_id ORDER BY assigned_at) AS prev FROM r
+),
+h AS (
+  SELECT user_id, exp_group, assigned_at AS valid_from,
+         lead(assigned_at) OVER (PARTITION BY user_id ORDER BY assigned_at) AS valid_to
+  FROM s WHERE prev IS NULL OR prev <> exp_group
+)"""
+
+ARM_ASSIGNMENT_HISTORY_SQL = f"WITH {_HISTORY_CTE} SELECT *, valid_to IS NULL AS is_current FROM h"
+
+ARM_MISMATCH_ACTIONS_SQL = f"""
+WITH {cleaning.CLEAN_ACTIONS_DUCKDB_CTE}, {_HISTORY_CTE},
+t AS (
+  SELECT c.user_id, c.post_id, c.action, c.time, c.exp_group, h.exp_group AS assigned_group
+  FROM clean c LEFT JOIN h ON c.user_id = h.user_id AND h.valid_from <= c.time
+   AND (h.valid_to IS NULL OR c.time < h.valid_to)
+)
+SELECT *, CASE WHEN assigned_group IS NULL THEN 'unassigned' ELSE 'mismatch' END AS kind
+FROM t WHERE assigned_group IS NULL OR assigned_group <> exp_group
+"""
+
+USER_CTR_BY_ASSIGNMENT_SQL = f"""
+WITH {cleaning.CLEAN_ACTIONS_DUCKDB_CTE}, {_HISTORY_CTE}
+SELECT c.user_id, h.exp_group, count_if(action = 'like')::BIGINT AS likes,
+       count_if(action = 'view')::BIGINT AS views,
+       count_if(action = 'like') / nullif(count_if(action = 'view'), 0) AS ctr
+FROM clean c JOIN h ON c.user_id = h.user_id AND h.valid_from <= c.time
+ AND (h.valid_to IS NULL OR c.time < h.valid_to)
+WHERE c.day BETWEEN DATE '2023-12-22' AND DATE '2023-12-28' AND h.exp_group IN (2, 3)
+GROUP BY c.user_id, h.exp_group
+"""
+
+CURRENT_ARMS_SQL = """
+SELECT user_id, arg_max(exp_group, (assigned_at, recorded_at, assignment_id)) AS exp_group,
+       max(assigned_at) AS assigned_at,
+       arg_max(assignment_id, (assigned_at, recorded_at, assignment_id)) AS assignment_id
+FROM arm_assignments WHERE exp_group IS NOT NULL GROUP BY user_id
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlens.operators import describe, impact, metrics
 from feedlens.operators.campaigns import label_campaign_days, valid_campaigns, validate_campaigns
-from feedlens.plans import params
+from feedlens.plans import daily, params
 from feedlens.plans.daily import _frames, daily_metrics_job
 from feedlens.session import job_folder
 from feedlens.sources import read_campaigns
@@ -148,3 +148,48 @@ def impact_by_segment_job(
     series = impact.label_periods(long, pre, post)
     keys = [segment, "metric"]
     return impact.summary(series, keys, alpha).select(*keys, *SUMMARY_COLUMNS)
+
+
+# Reference statements in DuckDB SQL over views named after the input tables.
+_METRICS = ("dau", "likes", "views", "ctr", "avg_likes", "avg_views", "new_posts")
+_DAILY_DUCK = daily.DAILY_METRICS_SQL
+
+METRIC_SERIES_SQL = "WITH d AS (" + _DAILY_DUCK + ")\n" + "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS metric, day, CAST({m} AS DOUBLE) AS value FROM d" for m in _METRICS
+)
+
+CORRELATION_MATRIX_SQL = "WITH d AS (" + _DAILY_DUCK + ")\n" + "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS metric_a, '{b}' AS metric_b, "
+    + (
+        f"CASE WHEN regr_sxx({a}, {b}) > 0 AND regr_syy({a}, {b}) > 0 THEN 1.0 END"
+        if a == b
+        else f"CASE WHEN regr_sxx({a}, {b}) > 0 AND regr_syy({a}, {b}) > 0 "
+        f"THEN regr_sxy({a}, {b}) / sqrt(regr_sxx({a}, {b}) * regr_syy({a}, {b})) END"
+    )
+    + " AS corr FROM d"
+    for a in _METRICS
+    for b in _METRICS
+)
+
+PERIOD_OVERLAY_SQL = f"""
+WITH s AS ({METRIC_SERIES_SQL}),
+p AS (SELECT * FROM (VALUES ('before', DATE '2024-01-05', DATE '2024-01-12'),
+                            ('during', DATE '2024-01-12', DATE '2024-01-18')) t(period, lo, hi))
+SELECT period, metric, day, value FROM s JOIN p ON s.day BETWEEN p.lo AND p.hi
+"""
+
+LABEL_PERIODS_SQL = """
+WITH c AS (SELECT * FROM campaigns WHERE pre_start <= pre_end AND pre_end < start_day AND start_day <= post_end),
+d AS (SELECT campaign_id, pre_end, start_day, CAST(unnest(range(pre_start, post_end + 1, INTERVAL 1 DAY)) AS DATE) AS day FROM c)
+SELECT campaign_id, day,
+       CASE WHEN day <= pre_end THEN 'pre' WHEN day >= start_day THEN 'post' END AS period
+FROM d
+"""
+
+VALIDATE_CAMPAIGNS_SQL = """
+SELECT campaign_id, 'bad_campaign_window' AS rule FROM campaigns WHERE end_day < start_day
+UNION ALL SELECT campaign_id, 'bad_pre' FROM campaigns WHERE pre_end < pre_start
+UNION ALL SELECT campaign_id, 'overlap' FROM campaigns WHERE pre_end >= start_day
+UNION ALL SELECT campaign_id, 'short_pre' FROM campaigns WHERE date_diff('day', pre_start, pre_end) + 1 < 4
+UNION ALL SELECT campaign_id, 'bad_post' FROM campaigns WHERE post_end < end_day
+"""

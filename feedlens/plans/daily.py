@@ -72,3 +72,109 @@ def arm_switchers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users whose actions carry more than one arm, with their first switch."""
     clean = cleaning.clean_actions(read_feed_actions(spark, data_dir))
     return metrics.arm_switchers(clean)
+
+
+# Reference statements in DuckDB SQL of what the jobs above return, over views named
+# after the input tables. Tests compare the jobs with them.
+_CLEAN = cleaning.CLEAN_ACTIONS_DUCKDB_CTE
+
+DAILY_METRICS_SQL = f"""
+WITH {_CLEAN},
+act AS (
+  SELECT day, count(DISTINCT user_id)::BIGINT AS dau,
+         count_if(action = 'like')::BIGINT AS likes, count_if(action = 'view')::BIGINT AS views
+  FROM clean WHERE day BETWEEN DATE '2023-12-29' AND DATE '2024-02-01' GROUP BY day
+),
+fs AS (SELECT post_id, CAST(min(time) AS DATE) AS day FROM valid WHERE post_id IS NOT NULL GROUP BY post_id),
+np AS (SELECT day, count(*)::BIGINT AS new_posts FROM fs GROUP BY day)
+SELECT a.day, dau, likes, views,
+       round_even(likes / nullif(views, 0), 3) AS ctr,
+       round_even(likes / nullif(dau, 0), 3) AS avg_likes,
+       round_even(views / nullif(dau, 0), 3) AS avg_views,
+       new_posts
+FROM act a JOIN np USING (day)
+"""
+
+def all_days_sql(start, end) -> str:
+    """DuckDB statement of the all-days daily metrics from ``start`` to ``end``."""
+    return f"""
+WITH {_CLEAN},
+cal AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '{start}', DATE '{end}' + 1, INTERVAL 1 DAY) t(d)),
+act AS (
+  SELECT day, count(DISTINCT user_id)::BIGINT AS dau,
+         count_if(action = 'like')::BIGINT AS likes, count_if(action = 'view')::BIGINT AS views
+  FROM clean GROUP BY day
+),
+fs AS (SELECT post_id, CAST(min(time) AS DATE) AS day FROM valid WHERE post_id IS NOT NULL GROUP BY post_id),
+np AS (SELECT day, count(*)::BIGINT AS new_posts FROM fs GROUP BY day)
+SELECT cal.day, coalesce(dau, 0)::BIGINT AS dau, coalesce(likes, 0)::BIGINT AS likes,
+       coalesce(views, 0)::BIGINT AS views,
+       round_even(likes / nullif(views, 0), 3) AS ctr,
+       round_even(likes / nullif(dau, 0), 3) AS avg_likes,
+       round_even(views / nullif(dau, 0), 3) AS avg_views,
+       coalesce(new_posts, 0)::BIGINT AS new_posts
+FROM cal LEFT JOIN act USING (day) LEFT JOIN np USING (day)
+"""
+
+
+DAILY_METRICS_ALL_DAYS_SQL = all_days_sql(params.DAILY_START, params.DAILY_END)
+
+DAILY_METRICS_BY_SEGMENT_SQL = f"""
+WITH {_CLEAN},
+act AS (
+  SELECT day, exp_group, os, count(DISTINCT user_id)::BIGINT AS dau,
+         count_if(action = 'like')::BIGINT AS likes, count_if(action = 'view')::BIGINT AS views
+  FROM clean WHERE day BETWEEN DATE '2023-12-29' AND DATE '2024-02-01' GROUP BY day, exp_group, os
+),
+fs AS (
+  SELECT exp_group, os, post_id, CAST(min(time) AS DATE) AS day
+  FROM valid WHERE post_id IS NOT NULL GROUP BY exp_group, os, post_id
+),
+np AS (SELECT day, exp_group, os, count(*)::BIGINT AS new_posts FROM fs GROUP BY day, exp_group, os)
+SELECT a.day, a.exp_group, a.os, dau, likes, views,
+       round_even(likes / nullif(views, 0), 3) AS ctr,
+       round_even(likes / nullif(dau, 0), 3) AS avg_likes,
+       round_even(views / nullif(dau, 0), 3) AS avg_views,
+       coalesce(new_posts, 0)::BIGINT AS new_posts
+FROM act a LEFT JOIN np ON a.day = np.day AND a.exp_group = np.exp_group AND a.os = np.os
+"""
+
+DAILY_ACTIVE_USERS_SQL = f"""
+WITH {_CLEAN}
+SELECT CAST(time AS DATE) AS day, count(DISTINCT user_id)::BIGINT AS dau FROM valid GROUP BY 1
+"""
+
+POST_FIRST_SEEN_SQL = f"""
+WITH {_CLEAN}
+SELECT post_id, min(time) AS first_time, CAST(min(time) AS DATE) AS first_day
+FROM valid WHERE post_id IS NOT NULL GROUP BY post_id
+"""
+
+DAILY_NEW_POSTS_SQL = f"""
+WITH {_CLEAN},
+fs AS (SELECT post_id, CAST(min(time) AS DATE) AS day FROM valid WHERE post_id IS NOT NULL GROUP BY post_id)
+SELECT day, count(*)::BIGINT AS new_posts FROM fs GROUP BY day
+"""
+
+HEAD_DAYS_SQL = f"SELECT * FROM ({DAILY_METRICS_SQL}) ORDER BY day LIMIT 10"
+
+POST_ENGAGEMENT_SQL = f"""
+WITH {_CLEAN}
+SELECT post_id, count_if(action = 'like')::BIGINT AS likes, count_if(action = 'view')::BIGINT AS views,
+       count(DISTINCT user_id)::BIGINT AS users, min(time) AS first_time,
+       count_if(action = 'like') / nullif(count_if(action = 'view'), 0) AS ctr
+FROM clean WHERE post_id IS NOT NULL GROUP BY post_id
+"""
+
+ARM_SWITCHERS_SQL = f"""
+WITH {_CLEAN},
+u AS (
+  SELECT user_id, count(DISTINCT exp_group)::INT AS n_arms,
+         arg_min(exp_group, (time, exp_group)) AS first_group,
+         arg_max(exp_group, (time, -exp_group)) AS last_group
+  FROM clean GROUP BY user_id HAVING count(DISTINCT exp_group) >= 2
+)
+SELECT u.user_id, n_arms, first_group, last_group,
+       (SELECT min(c.time) FROM clean c WHERE c.user_id = u.user_id AND c.exp_group <> u.first_group) AS switch_time
+FROM u
+"""

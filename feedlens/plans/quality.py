@@ -41,3 +41,36 @@ def quarantine_feed_actions_job(spark: SparkSession, data_dir: str) -> DataFrame
 def feed_quality_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event day: records, copies, invalid actions, missing posts, late arrivals."""
     return quality.feed_quality_daily(read_feed_actions(spark, data_dir))
+
+
+# Reference statements in DuckDB SQL over views named after the input tables.
+INGEST_FEED_ACTIONS_SQL = f"WITH {cleaning.CLEAN_ACTIONS_DUCKDB_CTE} SELECT * FROM clean"
+
+QUARANTINE_FEED_ACTIONS_SQL = """
+SELECT *, CASE WHEN action IS NULL THEN 'null_action' ELSE 'unknown_action' END AS reason
+FROM feed_actions
+WHERE NOT coalesce(lower(trim(action, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('like', 'view'), false)
+"""
+
+FEED_QUALITY_DAILY_SQL = """
+WITH ws AS (SELECT ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11) AS chars),
+n AS (
+  SELECT user_id, post_id, lower(trim(action, ws.chars)) AS a, action AS raw_action, time, gender, age,
+         country, trim(city, ws.chars) AS city, os, source, exp_group, ingest_time
+  FROM feed_actions, ws
+),
+g AS (
+  SELECT user_id, post_id, a, time, gender, age, country, city, os, source, exp_group,
+         count(*) AS records, min(ingest_time) AS first_ingest,
+         count_if(a IN ('like', 'view') AND raw_action <> a) AS nonstandard
+  FROM n GROUP BY user_id, post_id, a, time, gender, age, country, city, os, source, exp_group
+)
+SELECT CAST(time AS DATE) AS day, sum(records)::BIGINT AS records,
+       (sum(records) - count(*))::BIGINT AS extra_copies,
+       sum(CASE WHEN coalesce(a IN ('like', 'view'), false) THEN 0 ELSE records END)::BIGINT AS bad_action,
+       sum(nonstandard)::BIGINT AS nonstandard_action,
+       sum(CASE WHEN post_id IS NULL THEN records ELSE 0 END)::BIGINT AS no_post,
+       count_if(epoch_us(first_ingest) - epoch_us(time) > 3600000000)::BIGINT AS late,
+       max((epoch_us(first_ingest) - epoch_us(time)) / 1e6) AS max_delay_seconds
+FROM g GROUP BY 1
+"""
