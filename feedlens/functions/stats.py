@@ -33,7 +33,8 @@ def student_t_two_sided_p(t: Column, dof: Column) -> Column:
         F.lit(0.5),
     )
     ok = t.isNotNull() & dof.isNotNull() & (dof > 0) & ~F.isnan(t) & ~F.isnan(dof)
-    return F.when(ok, F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)))
+    # Clamp only a computed value: greatest/least would turn a NULL into a bound.
+    return F.when(ok & p.isNotNull(), F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)))
 
 
 def normal_upper_tail(z: Column) -> Column:

@@ -122,7 +122,9 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], by: Sequence[str]
             corr = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
             if a == b:
                 corr = F.when(corr.isNotNull(), F.lit(1.0))
-            aggs.append(F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0)).alias(f"{i}_{cols.index(b)}"))
+            # Clamp rounding overshoot only; greatest/least would turn NULL into a bound.
+            clamped = F.when(corr.isNotNull(), F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0)))
+            aggs.append(clamped.alias(f"{i}_{cols.index(b)}"))
     wide = df.groupBy(*by).agg(*aggs)
     pairs = []
     for i, a in enumerate(cols):
