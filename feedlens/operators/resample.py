@@ -18,7 +18,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +28,12 @@ KEY = "_test"  # integer id of the test a unit belongs to (0 when there is only
 ARM_INDEX = "_arm"  # 0 for the first compared arm, 1 for the second
 INDEX = "_idx"
 
+# The numbered units are broadcast to the drawn indices when the arms hold at most this
+# many units in total (their sizes are counted before the plan is built); larger arms
+# are shuffle-joined on (test, arm, index), which spreads evenly since indices are
+# uniform.
+MAX_BROADCAST_UNITS = 2_000_000
+
 
 @dataclass(frozen=True)
 class ArmDraw:
@@ -60,21 +65,26 @@ def number_units(units: DataFrame, unit: str, seed: int, buckets: int = 1024) ->
 
 
 def _draw_batches(seed: int):
+    """Arrow batch function: for each (test, replicate, arm, size, n) row, ``n`` distinct
+    indices from ``[0, size)`` drawn with a generator seeded by (seed, test, replicate,
+    arm); emitted as flat rows so no array is exploded afterwards."""
+    import pyarrow as pa
+
     def draw(batches):
-        for pdf in batches:
-            out = []
-            for test, rep, arm, size, n in zip(
-                pdf["test"], pdf["replicate"], pdf["arm"], pdf["size"], pdf["n"]
-            ):
+        for batch in batches:
+            cols = batch.to_pydict()
+            tests, reps, arms, idxs = [], [], [], []
+            for test, rep, arm, size, n in zip(cols["test"], cols["replicate"], cols["arm"], cols["size"], cols["n"]):
                 rng = np.random.default_rng([seed, int(test) & 0x7FFFFFFF, int(rep), int(arm)])
-                out.append(rng.choice(int(size), size=int(n), replace=False).astype(np.int64))
-            yield pd.DataFrame(
-                {
-                    KEY: pdf["test"].astype("int64"),
-                    "replicate": pdf["replicate"].astype("int64"),
-                    ARM_INDEX: pdf["arm"].astype("int32"),
-                    "idxs": out,
-                }
+                idxs.append(rng.choice(int(size), size=int(n), replace=False).astype(np.int64))
+                tests.append(np.full(int(n), test, dtype=np.int64))
+                reps.append(np.full(int(n), rep, dtype=np.int64))
+                arms.append(np.full(int(n), arm, dtype=np.int32))
+            if not idxs:
+                continue
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(x)) for x in (tests, reps, arms, idxs)],
+                names=[KEY, "replicate", ARM_INDEX, INDEX],
             )
 
     return draw
@@ -87,11 +97,12 @@ def draw_indices(spark, draws: Sequence[ArmDraw], seed: int, partitions: int | N
     plan = spark.createDataFrame(rows, schema)
     tasks = plan.withColumn("replicate", F.explode(F.sequence(F.lit(0).cast("long"), F.col("replicates") - 1)))
     total = sum(d.replicates * d.n for d in draws if d.n > 0)
-    parts = partitions or max(1, min(4096, total // 250_000 + spark.sparkContext.defaultParallelism))
-    drawn = tasks.repartition(parts, "test", "replicate").select("test", "replicate", "arm", "size", "n").mapInPandas(
-        _draw_batches(seed), f"{KEY} long, replicate long, {ARM_INDEX} int, idxs array<long>"
+    parts = partitions or max(1, min(4096, total // 1_000_000 + spark.sparkContext.defaultParallelism))
+    return (
+        tasks.repartition(parts, "test", "replicate")
+        .select("test", "replicate", "arm", "size", "n")
+        .mapInArrow(_draw_batches(seed), f"{KEY} long, replicate long, {ARM_INDEX} int, {INDEX} long")
     )
-    return drawn.select(KEY, "replicate", ARM_INDEX, F.explode("idxs").alias(INDEX))
 
 
 def sample_units(
@@ -116,12 +127,16 @@ def sample_units(
     if sizes is None:
         sizes = arm_sizes(tagged)
     plans = plan_draws(sizes, n, replicates)
-    numbered = number_units(tagged, unit, seed)
+    numbered = _bounded_broadcast(number_units(tagged, unit, seed), sizes)
     drawn = draw_indices(spark, plans, seed)
     joined = drawn.join(numbered, [KEY, ARM_INDEX, INDEX], "inner")
     return joined.drop(INDEX)
 
 
+def _bounded_broadcast(numbered: DataFrame, sizes: dict) -> DataFrame:
+    return F.broadcast(numbered) if sum(sizes.values()) <= MAX_BROADCAST_UNITS else numbered
+
+
 def tag_units(units: DataFrame, arms: Sequence, arm: str, test: str | None) -> DataFrame:
     """Add ``_test`` and ``_arm`` (0 or 1) and keep only the two compared arms."""
     if len(arms) != 2:
@@ -190,7 +205,7 @@ def pvalues_for_tagged(
         sizes = arm_sizes(tagged)
     plans = plan_draws(sizes, n, replicates)
     drawn = draw_indices(spark, plans, seed)
-    numbered = number_units(tagged.select(KEY, ARM_INDEX, unit, value), unit, seed)
+    numbered = _bounded_broadcast(number_units(tagged.select(KEY, ARM_INDEX, unit, value), unit, seed), sizes)
     sample = drawn.join(numbered, [KEY, ARM_INDEX, INDEX], "inner")
     moments = arm_moments(sample, value, ARM_INDEX, 0, 1, by=[KEY, "replicate"])
     tests = welch_from_moments(moments)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.columns import hash_uniform
 from feedlens.operators import cleaning, describe, metrics, resample, ttest
 from feedlens.plans import params
-from feedlens.session import job_folder
+from feedlens.session import job_folder, materialize
 from feedlens.sources import read_feed_actions
 
 QUANTILE_PROBS = (0.1, 0.25, 0.5, 0.75, 0.9)
@@ -88,7 +88,8 @@ def _checked_sizes(units: DataFrame, arms) -> dict:
 
 
 def _aa_pvalues(spark, data_dir, n, replicates, seed):
-    units = _units(spark, data_dir)
+    # The units are read by the size check, the numbering and the draws: written once.
+    units = materialize(_units(spark, data_dir), "aa_units")
     sizes = _checked_sizes(units, params.AA_ARMS)
     pv = resample.resampled_pvalues(units, "ctr", params.AA_ARMS, n, replicates, seed, sizes=sizes)
     sample_size = min(n, sizes[(0, 0)], sizes[(0, 1)])
@@ -149,7 +150,7 @@ def splitter_aa_check_job(
 ) -> DataFrame:
     """Validate the A/A procedure itself: split one arm's users at random into stand-in
     arms ``x`` and ``y`` (no true difference is possible) and run the resampled test."""
-    units = _units(spark, data_dir).where(F.col("exp_group") == arm)
+    units = materialize(_units(spark, data_dir).where(F.col("exp_group") == arm), "aa_units")
     split = units.withColumn(
         "standin", F.when(hash_uniform(F.lit(seed), F.lit("split"), F.col("user_id")) < 0.5, "x").otherwise("y")
     )

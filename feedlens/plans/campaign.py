@@ -9,7 +9,7 @@ from feedlens.operators import describe, impact, metrics
 from feedlens.operators.campaigns import label_campaign_days, valid_campaigns, validate_campaigns
 from feedlens.plans import daily, params
 from feedlens.plans.daily import _frames, daily_metrics_job
-from feedlens.session import job_folder
+from feedlens.session import job_folder, materialize
 from feedlens.sources import read_campaigns
 
 SUMMARY_COLUMNS = (
@@ -58,7 +58,8 @@ def _modelled_series(spark, data_dir, pre=params.PRE_PERIOD, post=params.POST_PE
     impact.check_periods(pre, post)
     daily = daily_metrics_job(spark, data_dir)
     long = describe.to_long(daily, ["day"], params.MODELLED_METRICS)
-    return impact.label_periods(long, pre, post)
+    # A few hundred rows read by the fit, the forecasts and the summary: computed once.
+    return materialize(impact.label_periods(long, pre, post), "impact_series")
 
 
 KEYS = ["metric"]
@@ -126,7 +127,7 @@ def campaigns_impact_all_job(spark: SparkSession, data_dir: str, alpha: float =
         )
     daily = daily_metrics_job(spark, data_dir, start=span["lo"], end=span["hi"], how="all_days")
     long = describe.to_long(daily, ["day"], params.MODELLED_METRICS)
-    series = long.join(days, "day", "inner")
+    series = materialize(long.join(days, "day", "inner"), "impact_series")
     keys = ["campaign_id", "metric"]
     return impact.summary(series, keys, alpha).select(*keys, *SUMMARY_COLUMNS)
 
@@ -145,7 +146,7 @@ def impact_by_segment_job(
     new_posts = metrics.daily_new_posts(metrics.post_first_seen(valid, [segment]), [segment])
     daily = metrics.daily_metrics(activity, new_posts, pre[0], post[1], [segment], how="all_days")
     long = describe.to_long(daily, ["day", segment], params.MODELLED_METRICS)
-    series = impact.label_periods(long, pre, post)
+    series = materialize(impact.label_periods(long, pre, post), "impact_series")
     keys = [segment, "metric"]
     return impact.summary(series, keys, alpha).select(*keys, *SUMMARY_COLUMNS)
 

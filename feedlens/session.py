@@ -43,3 +43,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/feedlens/{job}/{run_id or uuid.uuid4().hex}"
+
+
+def materialize(df, job: str):
+    """Write ``df`` under the checkpoint root and return it read back.
+
+    Cuts the lineage of a small intermediate that several outputs read, so the work
+    behind it runs once; the folder is shared storage, never a machine-local one.
+    """
+    path = job_folder(df.sparkSession, job)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
