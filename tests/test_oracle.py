@@ -2,7 +2,7 @@
 
 import pytest
 
-from feedlens.plans import aa, approx, assignments, campaign, daily, experiments, incremental, quality, sql_text
+from feedlens.plans import aa, approx, assignments, campaign, daily, experiments, incremental, quality, sql_text, steps
 
 from .compare import rows_equal
 from .conftest import duck_for
@@ -54,3 +54,22 @@ def test_job_matches_reference_sql(spark, data_root, folder, name):
     assert got.columns == names, (got.columns, names)
     ok, why = rows_equal([tuple(r) for r in got.collect()], want_rows)
     assert ok, f"{name} at {folder}: {why}"
+
+
+STEP_CASES = {
+    "scan_events": (steps.scan_events_job, steps.SCAN_EVENTS_SQL),
+    "project_columns": (steps.project_columns_job, steps.PROJECT_COLUMNS_SQL),
+    "filter_date_range": (steps.filter_date_range_job, steps.FILTER_DATE_RANGE_SQL),
+    "filter_arms": (steps.filter_arms_job, steps.FILTER_ARMS_SQL),
+    "count_actions": (steps.count_actions_job, steps.COUNT_ACTIONS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(STEP_CASES))
+def test_step_matches_reference_sql(spark, data_root, name):
+    job, sql = STEP_CASES[name]
+    path = f"{data_root}/odd"
+    got = job(spark, path)
+    want = duck_for(path).execute(sql)
+    ok, why = rows_equal([tuple(r) for r in got.collect()], want.fetchall())
+    assert ok, f"{name}: {why}"
