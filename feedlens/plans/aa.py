@@ -25,10 +25,16 @@ def user_ctr_job(
     start=params.AA_START,
     end=params.AA_END,
     arms=params.AA_ARMS,
+    write: bool = True,
 ) -> DataFrame:
-    """Likes, views and CTR per user and arm over the A/A window."""
+    """Likes, views and CTR per user and arm over the A/A window.
+
+    The user metrics table is written under the checkpoint folder (``write``) and read
+    back, so the balance, histogram and test jobs start from it rather than the log.
+    """
     clean = cleaning.clean_actions(read_feed_actions(spark, data_dir))
-    return metrics.user_ctr(clean, start, end, arms)
+    out = metrics.user_ctr(clean, start, end, arms)
+    return materialize(out, "user_ctr") if write else out
 
 
 def _units(spark: SparkSession, data_dir: str) -> DataFrame:

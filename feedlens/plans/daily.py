@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlens.operators import cleaning, metrics
 from feedlens.plans import params
+from feedlens.session import materialize
 from feedlens.sources import read_feed_actions
 
 
@@ -22,12 +23,18 @@ def daily_metrics_job(
     end=params.DAILY_END,
     by=(),
     how: str = "inner",
+    write: bool = True,
 ) -> DataFrame:
-    """The seven daily metrics; new posts are measured over the whole log."""
+    """The seven daily metrics; new posts are measured over the whole log.
+
+    The daily table is written under the checkpoint folder (``write``) and read back,
+    so the correlation, overlay and impact jobs start from it rather than the log.
+    """
     clean, valid = _frames(spark, data_dir)
     activity = metrics.daily_activity(clean, start, end, by)
     new_posts = metrics.daily_new_posts(metrics.post_first_seen(valid, by), by)
-    return metrics.daily_metrics(activity, new_posts, start, end, by, how)
+    out = metrics.daily_metrics(activity, new_posts, start, end, by, how)
+    return materialize(out, "daily_metrics") if write else out
 
 
 def daily_metrics_all_days_job(spark: SparkSession, data_dir: str) -> DataFrame:

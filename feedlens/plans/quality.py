@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,16 +22,25 @@ def read_clean_actions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*cleaning.CLEAN_COLUMNS)
 
 
-def ingest_feed_actions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_feed_actions(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """Read the raw log with its declared schema, normalise, collapse copies, write the
-    clean table partitioned by day and the rejected records to a quarantine table."""
+    clean table partitioned by day to ``<folder>/clean`` and the rejected records to
+    ``<folder>/quarantine``. A rerun replaces both; nothing is appended twice."""
     raw = read_feed_actions(spark, data_dir)
-    folder = job_folder(spark, "ingest_feed_actions")
     write_clean_actions(cleaning.clean_actions(raw), f"{folder}/clean")
     cleaning.quarantined_records(raw).write.mode("overwrite").parquet(f"{folder}/quarantine")
     return read_clean_actions(spark, f"{folder}/clean")
 
 
+def _input_id(data_dir: str) -> str:
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+
+
+def ingest_feed_actions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the log into a folder named for the input, so a rerun replaces it."""
+    return ingest_feed_actions(spark, data_dir, job_folder(spark, "ingest_feed_actions", _input_id(data_dir)))
+
+
 def quarantine_feed_actions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records ingestion rejects, unchanged, written to their own table."""
     raw = read_feed_actions(spark, data_dir)
