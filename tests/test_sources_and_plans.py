@@ -30,7 +30,7 @@ def test_sql_malformed_date_fails(spark, data_root):
 
 
 def test_window_filter_reaches_the_scan(spark, data_root):
-    plan = _plan(aa.user_ctr_job(spark, f"{data_root}/sf0.001"))
+    plan = _plan(aa.user_ctr_job(spark, f"{data_root}/sf0.001", write=False))
     assert "PushedFilters" in plan and "time" in plan.split("PushedFilters")[1][:400]
 
 
@@ -41,12 +41,12 @@ def test_projection_is_pruned(spark, data_root):
 
 
 def test_no_python_udf_on_the_metric_paths(spark, data_root):
-    for df in (daily.daily_metrics_job(spark, f"{data_root}/sf0.001"), aa.user_ctr_job(spark, f"{data_root}/sf0.001")):
+    for df in (daily.daily_metrics_job(spark, f"{data_root}/sf0.001", write=False), aa.user_ctr_job(spark, f"{data_root}/sf0.001", write=False)):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
 def test_distinct_users_are_counted_without_a_distinct_aggregate(spark, data_root):
-    df = daily.daily_metrics_job(spark, f"{data_root}/sf0.001")
+    df = daily.daily_metrics_job(spark, f"{data_root}/sf0.001", write=False)
     assert "count(distinct" not in df._jdf.queryExecution().optimizedPlan().toString().lower()
     assert df.where(F.col("dau") <= 0).count() == 0
