@@ -203,3 +203,17 @@ def test_impact_cumulative_matches_summary(spark):
 def test_overlapping_periods_rejected(spark):
     with pytest.raises(impact.PeriodError):
         impact.check_periods((D0, D0 + dt.timedelta(5)), (D0 + dt.timedelta(5), D0 + dt.timedelta(9)))
+
+
+def test_exact_quantiles_match_numpy(spark):
+    rng = np.random.default_rng(3)
+    data = np.round(rng.beta(2, 5, size=3000), 3)
+    df = spark.createDataFrame([(float(v), int(i % 2)) for i, v in enumerate(data)], "x double, g int")
+    probs = (0.1, 0.25, 0.5, 0.75, 0.9)
+    got = {r["p"]: r["q"] for r in describe.exact_quantiles(df, "x", probs).collect()}
+    assert [got[p] for p in probs] == list(np.quantile(data, probs))
+    # The bracketed path of large groups, forced with a coarse accuracy.
+    big = rng.normal(size=50_000)
+    bdf = spark.createDataFrame([(float(v),) for v in big], "x double")
+    got = {r["p"]: r["q"] for r in describe.exact_quantiles(bdf, "x", probs, accuracy=500).collect()}
+    assert [got[p] for p in probs] == list(np.quantile(big, probs))
