@@ -202,7 +202,7 @@ def daily_aa_rejection_rate_job(
     return rate.select(F.col("tests").alias("days"), "n_rejected", "n_undefined", "rejection_pct")
 
 
-# Reference statements in DuckDB SQL over views named after the input tables.
+# Independent statements in DuckDB SQL over views named after the input tables.
 _USER_CTR_CTE = f"""{cleaning.CLEAN_ACTIONS_DUCKDB_CTE},
 u AS (
   SELECT user_id, exp_group, count_if(action = 'like')::BIGINT AS likes,

@@ -59,7 +59,7 @@ def delay_quantiles_approx_job(spark: SparkSession, data_dir: str, accuracy: int
     return q.select("day", F.inline(F.arrays_zip(probs.alias("p"), F.col("qs").alias("delay_seconds"))))
 
 
-# Reference statement in DuckDB SQL over a view named ``feed_actions``.
+# Independent statement in DuckDB SQL over a view named ``feed_actions``.
 TOP_POSTS_SQL = f"""
 WITH {cleaning.CLEAN_ACTIONS_DUCKDB_CTE},
 c AS (SELECT post_id, count(*)::BIGINT AS views_est FROM clean WHERE action = 'view' AND post_id IS NOT NULL GROUP BY post_id)

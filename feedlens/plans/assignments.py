@@ -58,7 +58,7 @@ def user_ctr_by_assignment_job(
     return metrics.user_ctr(tagged, start, end, arms)
 
 
-# Reference statements in DuckDB SQL over views named after the input tables.
+# Independent statements in DuckDB SQL over views named after the input tables.
 INGEST_ARM_ASSIGNMENTS_SQL = """
 SELECT arg_min(assignment_id, (recorded_at, assignment_id)) AS assignment_id, user_id, exp_group,
        assigned_at, min(recorded_at) AS recorded_at,

@@ -151,7 +151,7 @@ def impact_by_segment_job(
     return impact.summary(series, keys, alpha).select(*keys, *SUMMARY_COLUMNS)
 
 
-# Reference statements in DuckDB SQL over views named after the input tables.
+# Independent statements in DuckDB SQL over views named after the input tables.
 _METRICS = ("dau", "likes", "views", "ctr", "avg_likes", "avg_views", "new_posts")
 _DAILY_DUCK = daily.DAILY_METRICS_SQL
 

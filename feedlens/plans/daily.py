@@ -81,7 +81,7 @@ def arm_switchers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.arm_switchers(clean)
 
 
-# Reference statements in DuckDB SQL of what the jobs above return, over views named
+# Independent statements in DuckDB SQL of what the jobs above return, over views named
 # after the input tables. Tests compare the jobs with them.
 _CLEAN = cleaning.CLEAN_ACTIONS_DUCKDB_CTE
 

@@ -54,7 +54,7 @@ def feed_quality_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.feed_quality_daily(read_feed_actions(spark, data_dir))
 
 
-# Reference statements in DuckDB SQL over views named after the input tables.
+# Independent statements in DuckDB SQL over views named after the input tables.
 INGEST_FEED_ACTIONS_SQL = f"WITH {cleaning.CLEAN_ACTIONS_DUCKDB_CTE} SELECT * FROM clean"
 
 QUARANTINE_FEED_ACTIONS_SQL = """

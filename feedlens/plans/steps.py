@@ -77,7 +77,7 @@ def welch_ttest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ttest.welch_ttest(user_ctr_job(spark, data_dir), "ctr", "exp_group", a, b)
 
 
-# Reference statements in DuckDB SQL over a view named ``feed_actions``.
+# Independent statements in DuckDB SQL over a view named ``feed_actions``.
 _CLEAN = cleaning.CLEAN_ACTIONS_DUCKDB_CTE
 
 SCAN_EVENTS_SQL = "SELECT time AS event_time, user_id, post_id, action, exp_group FROM feed_actions"

@@ -1,4 +1,4 @@
-"""Every deterministic job against its DuckDB reference statement."""
+"""Every deterministic job against an independent DuckDB statement of its result."""
 
 import pytest
 
@@ -44,7 +44,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, data_root, folder, name):
+def test_job_matches_duckdb_statement(spark, data_root, folder, name):
     job, sql = CASES[name]
     path = f"{data_root}/{folder}"
     got = job(spark, path)
@@ -66,7 +66,7 @@ STEP_CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(STEP_CASES))
-def test_step_matches_reference_sql(spark, data_root, name):
+def test_step_matches_duckdb_statement(spark, data_root, name):
     job, sql = STEP_CASES[name]
     path = f"{data_root}/odd"
     got = job(spark, path)
