@@ -45,28 +45,59 @@ def clean_assignments(raw: DataFrame) -> DataFrame:
     )
 
 
+def _two_level_lag(df: DataFrame, key: str, order: str, value: str, bucket: str) -> F.Column:
+    """``lag(value)`` over ``key`` ordered by ``order``, computed in two levels so no task
+    holds all rows of one key: a window within (key, bucket), and for the first row of a
+    bucket the last value of the key's previous non-empty bucket (a window over one
+    summary row per bucket). Returns the frame with column ``_prev``."""
+    inner = Window.partitionBy(key, bucket).orderBy(order)
+    rows = df.withColumn("_prev_in", F.lag(value).over(inner)).withColumn("_first", F.row_number().over(inner) == 1)
+    summary = df.groupBy(key, bucket).agg(F.max_by(value, order).alias("_last"))
+    summary = summary.withColumn("_prev_bucket", F.lag("_last").over(Window.partitionBy(key).orderBy(bucket))).drop("_last")
+    joined = rows.join(summary, [key, bucket], "inner")
+    return joined.withColumn("_prev", F.when(F.col("_first"), F.col("_prev_bucket")).otherwise(F.col("_prev_in"))).drop(
+        "_prev_in", "_first", "_prev_bucket"
+    )
+
+
+def _two_level_lead(df: DataFrame, key: str, order: str, bucket: str) -> DataFrame:
+    """``lead(order)`` over ``key`` in two levels, as :func:`_two_level_lag`; adds ``_next``."""
+    inner = Window.partitionBy(key, bucket).orderBy(order)
+    rows = df.withColumn("_next_in", F.lead(order).over(inner))
+    summary = df.groupBy(key, bucket).agg(F.min(order).alias("_first_at"))
+    summary = summary.withColumn("_next_bucket", F.lead("_first_at").over(Window.partitionBy(key).orderBy(bucket))).drop(
+        "_first_at"
+    )
+    joined = rows.join(summary, [key, bucket], "inner")
+    return joined.withColumn("_next", F.coalesce(F.col("_next_in"), F.col("_next_bucket"))).drop("_next_in", "_next_bucket")
+
+
 def assignment_history(raw: DataFrame) -> DataFrame:
     """Per user, the intervals during which each arm was in force.
 
     Records sharing a user and ``assigned_at`` resolve to the latest-recorded one (ties:
     largest id); consecutive assignments to the same arm merge. Columns: ``user_id,
     exp_group, valid_from, valid_to, is_current``; ``valid_to`` is NULL for the last.
+
+    Ordering a user's assignments uses windows within (user, hour of assignment) plus one
+    summary row per (user, hour), so even a user holding a large share of all records is
+    spread over many tasks.
     """
     resolved = (
         usable(raw)
         .groupBy("user_id", "assigned_at")
         .agg(F.max(F.struct("recorded_at", "assignment_id", "exp_group")).alias("w"))
         .select("user_id", "assigned_at", F.col("w.exp_group").alias("exp_group"))
+        .withColumn("_bucket", F.date_trunc("hour", "assigned_at"))
     )
-    by_user = Window.partitionBy("user_id").orderBy("assigned_at")
-    starts = resolved.withColumn("_prev", F.lag("exp_group").over(by_user)).where(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col("exp_group"))
-    )
-    return starts.select(
+    with_prev = _two_level_lag(resolved, "user_id", "assigned_at", "exp_group", "_bucket")
+    starts = with_prev.where(F.col("_prev").isNull() | (F.col("_prev") != F.col("exp_group"))).drop("_prev")
+    with_next = _two_level_lead(starts, "user_id", "assigned_at", "_bucket")
+    return with_next.select(
         "user_id",
         "exp_group",
         F.col("assigned_at").alias("valid_from"),
-        F.lead("assigned_at").over(by_user).alias("valid_to"),
+        F.col("_next").alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
