@@ -1,11 +1,10 @@
-"""Ingestion, quarantine, log health and definition checks."""
+"""Ingestion, quarantine and the health of the raw action log."""
 
 from __future__ import annotations
 
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedlens.operators import cleaning, quality
 from feedlens.session import job_folder
