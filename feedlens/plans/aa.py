@@ -242,3 +242,34 @@ SELECT grid.exp_group, grid.bin::INT AS bin, e.lo + grid.bin * e.r / e.k AS lowe
        (SELECT count(*) FROM b WHERE b.exp_group = grid.exp_group AND b.bin = grid.bin)::BIGINT AS n
 FROM grid, e
 """
+
+
+def aa_power_job(
+    spark: SparkSession,
+    data_dir: str,
+    lift: float = 0.02,
+    n: int = params.AA_SAMPLE_SIZE,
+    replicates: int = params.AA_REPLICATES,
+    seed: int = params.SEED,
+    alpha: float = params.AA_ALPHA,
+) -> DataFrame:
+    """Power of the resampled test on the A/A arms: the share of replicates that reject
+    once every unit of the second arm has its CTR raised by ``lift`` (absolute).
+
+    Run for a few lifts it shows the smallest effect the split and sample size can
+    detect; with ``lift=0`` it is the A/A false-positive rate.
+    """
+    b = params.AA_ARMS[1]
+    units = materialize(_units(spark, data_dir), "aa_units")
+    sizes = _checked_sizes(units, params.AA_ARMS)
+    lifted = units.withColumn("ctr", F.when(F.col("exp_group") == b, F.col("ctr") + F.lit(float(lift))).otherwise(F.col("ctr")))
+    pv = resample.resampled_pvalues(lifted, "ctr", params.AA_ARMS, n, replicates, seed, sizes=sizes)
+    rate = ttest.rejection_rate(pv, alpha)
+    return rate.select(
+        F.lit(float(lift)).alias("lift"),
+        F.col("tests").alias("replicates"),
+        F.lit(min(n, sizes[(0, 0)], sizes[(0, 1)])).cast("long").alias("sample_size"),
+        "n_rejected",
+        "n_undefined",
+        F.col("rejection_pct").alias("power_pct"),
+    )

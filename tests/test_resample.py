@@ -86,3 +86,9 @@ def test_empty_arm_fails(spark):
     units = _units(spark, {2: 10})
     with pytest.raises(ValueError):
         aa._checked_sizes(units, (2, 3))
+
+
+def test_power_grows_with_the_lift(spark, data_root):
+    path = f"{data_root}/sf0.01"
+    rates = [aa.aa_power_job(spark, path, lift=x, replicates=300).first()["power_pct"] for x in (0.0, 0.05, 0.2)]
+    assert rates[0] <= rates[1] <= rates[2] and rates[2] > 90
