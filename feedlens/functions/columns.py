@@ -36,8 +36,13 @@ def event_day(c: str | Column = "time") -> Column:
 
 
 def event_hour(c: str | Column = "time") -> Column:
-    """Timestamp truncated to the hour, keeping the input's timestamp type."""
-    return F.date_trunc("hour", _col(c))
+    """The wall-clock hour of a timestamp, as ``timestamp_ntz``.
+
+    Built from the date and hour fields rather than with ``date_trunc`` (which returns a
+    zoned timestamp), so no session time zone or daylight-saving gap can move it.
+    """
+    x = _col(c)
+    return F.make_timestamp_ntz(F.year(x), F.month(x), F.dayofmonth(x), F.hour(x), F.lit(0), F.lit(0))
 
 
 def ratio(num: str | Column, den: str | Column) -> Column:
