@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedlens.operators import describe, impact, metrics
 from feedlens.operators.campaigns import label_campaign_days, valid_campaigns, validate_campaigns
 from feedlens.plans import daily, params
-from feedlens.plans.daily import _frames, daily_metrics_job
+from feedlens.plans.daily import action_frames, daily_metrics_job
 from feedlens.session import job_folder, materialize
 from feedlens.sources import read_campaigns
 
@@ -141,7 +141,7 @@ def impact_by_segment_job(
     """Campaign impact on the six modelled metrics separately per segment value."""
     pre, post = params.PRE_PERIOD, params.POST_PERIOD
     impact.check_periods(pre, post)
-    clean, valid = _frames(spark, data_dir)
+    clean, valid = action_frames(spark, data_dir)
     activity = metrics.daily_activity(clean, pre[0], post[1], [segment])
     new_posts = metrics.daily_new_posts(metrics.post_first_seen(valid, [segment]), [segment])
     daily = metrics.daily_metrics(activity, new_posts, pre[0], post[1], [segment], how="all_days")

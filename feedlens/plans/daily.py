@@ -10,7 +10,8 @@ from feedlens.session import materialize
 from feedlens.sources import read_feed_actions
 
 
-def _frames(spark: SparkSession, data_dir: str):
+def action_frames(spark: SparkSession, data_dir: str):
+    """Clean actions (copies collapsed) and valid actions (copies kept) of the log."""
     raw = read_feed_actions(spark, data_dir)
     return cleaning.clean_actions(raw), cleaning.valid_actions(raw)
 
@@ -29,7 +30,7 @@ def daily_metrics_job(
     The daily table is written under the checkpoint folder (``write``) and read back,
     so the correlation, overlay and impact jobs start from it rather than the log.
     """
-    clean, valid = _frames(spark, data_dir)
+    clean, valid = action_frames(spark, data_dir)
     activity = metrics.daily_activity(clean, start, end, by)
     new_posts = metrics.daily_new_posts(metrics.post_first_seen(valid, by), by)
     out = metrics.daily_metrics(activity, new_posts, start, end, by, how)
