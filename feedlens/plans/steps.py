@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedlens.operators import cleaning, ttest
 from feedlens.plans import params
 from feedlens.plans.aa import user_ctr_job
-from feedlens.plans.daily import daily_metrics_job
+from feedlens.plans.daily import DAILY_METRICS_SQL, daily_metrics_job
 from feedlens.sources import read_feed_actions
 
 CANONICAL = ("event_time", "user_id", "post_id", "action", "exp_group")
@@ -93,3 +93,31 @@ WITH {_CLEAN}
 SELECT day, count_if(action = 'like')::BIGINT AS likes, count_if(action = 'view')::BIGINT AS views
 FROM clean GROUP BY day
 """
+
+SPLIT_ARM_SQL = f"""
+WITH {_CLEAN}
+SELECT user_id, exp_group, count_if(action = 'like')::BIGINT AS likes, count_if(action = 'view')::BIGINT AS views,
+       count_if(action = 'like') / nullif(count_if(action = 'view'), 0) AS ctr
+FROM clean
+WHERE day BETWEEN DATE '2023-12-22' AND DATE '2023-12-28' AND exp_group = 2
+GROUP BY user_id, exp_group
+"""
+
+ARM_SIZES_SQL = f"""
+WITH {_CLEAN}
+SELECT exp_group, count(DISTINCT user_id)::BIGINT AS users
+FROM clean WHERE day BETWEEN DATE '2023-12-22' AND DATE '2023-12-28' AND exp_group IN (2, 3)
+GROUP BY exp_group
+"""
+
+COUNT_NON_NULL_SQL = f"""
+WITH {_CLEAN},
+u AS (
+  SELECT user_id, exp_group, count_if(action = 'like') / nullif(count_if(action = 'view'), 0) AS ctr
+  FROM clean WHERE day BETWEEN DATE '2023-12-22' AND DATE '2023-12-28' AND exp_group IN (2, 3)
+  GROUP BY user_id, exp_group
+)
+SELECT exp_group, count(user_id)::BIGINT AS rows, count(ctr)::BIGINT AS with_ctr FROM u GROUP BY exp_group
+"""
+
+TIME_SLICE_SQL = f"SELECT * FROM ({DAILY_METRICS_SQL}) WHERE day BETWEEN DATE '2024-01-05' AND DATE '2024-01-12' ORDER BY day"

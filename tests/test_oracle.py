@@ -62,6 +62,10 @@ STEP_CASES = {
     "filter_date_range": (steps.filter_date_range_job, steps.FILTER_DATE_RANGE_SQL),
     "filter_arms": (steps.filter_arms_job, steps.FILTER_ARMS_SQL),
     "count_actions": (steps.count_actions_job, steps.COUNT_ACTIONS_SQL),
+    "split_arm": (steps.split_arm_job, steps.SPLIT_ARM_SQL),
+    "arm_sizes": (steps.arm_sizes_job, steps.ARM_SIZES_SQL),
+    "count_non_null": (steps.count_non_null_job, steps.COUNT_NON_NULL_SQL),
+    "time_slice": (steps.time_slice_job, steps.TIME_SLICE_SQL),
 }
 
 
