@@ -92,3 +92,30 @@ def test_power_grows_with_the_lift(spark, data_root):
     path = f"{data_root}/sf0.01"
     rates = [aa.aa_power_job(spark, path, lift=x, replicates=300).first()["power_pct"] for x in (0.0, 0.05, 0.2)]
     assert rates[0] <= rates[1] <= rates[2] and rates[2] > 90
+
+
+def test_splitter_check_uses_every_unit_once(spark, data_root):
+    path = f"{data_root}/sf0.01"
+    units = aa.user_ctr_job(spark, path, write=False).where("exp_group = 2 AND ctr IS NOT NULL").count()
+    r = aa.splitter_aa_check_job(spark, path, replicates=200).first()
+    assert r["units_x"] + r["units_y"] == units
+    assert r["sample_size"] == min(500, r["units_x"], r["units_y"])
+    assert r["replicates"] == 200 and 0 <= r["rejection_pct"] <= 100
+
+
+def test_experiment_aa_tests_cover_the_aa_experiments(spark, data_root):
+    from feedlens.plans import experiments
+
+    path = f"{data_root}/sf0.01"
+    rows = {r["experiment_id"]: r for r in experiments.experiment_aa_tests_job(spark, path).collect()}
+    defs = spark.read.parquet(f"{path}/experiments.parquet").collect()
+    aa_ids = {d["experiment_id"] for d in defs if d["kind"].strip().lower() == "aa" and (d["sample_size"] or 0) >= 1 and (d["replicates"] or 0) >= 1}
+    assert set(rows) == aa_ids
+    units = experiments.experiment_user_ctr_job(spark, path).where("ctr IS NOT NULL").collect()
+    for d in defs:
+        if d["experiment_id"] in rows:
+            sizes = [sum(1 for u in units if u["experiment_id"] == d["experiment_id"] and u["exp_group"] == a) for a in d["arms"][:2]]
+            r = rows[d["experiment_id"]]
+            assert r["sample_size"] == min(d["sample_size"], *sizes)
+            assert r["replicates"] == d["replicates"]
+            assert r["rejection_pct"] == pytest.approx(100.0 * r["n_rejected"] / r["replicates"])
