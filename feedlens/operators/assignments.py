@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import trim_ws
+from feedlens.functions.columns import event_hour, trim_ws
 
 
 def usable(raw: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def assignment_history(raw: DataFrame) -> DataFrame:
         .groupBy("user_id", "assigned_at")
         .agg(F.max(F.struct("recorded_at", "assignment_id", "exp_group")).alias("w"))
         .select("user_id", "assigned_at", F.col("w.exp_group").alias("exp_group"))
-        .withColumn("_bucket", F.date_trunc("hour", "assigned_at"))
+        .withColumn("_bucket", event_hour("assigned_at"))
     )
     with_prev = _two_level_lag(resolved, "user_id", "assigned_at", "exp_group", "_bucket")
     starts = with_prev.where(F.col("_prev").isNull() | (F.col("_prev") != F.col("exp_group"))).drop("_prev")
