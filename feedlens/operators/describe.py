@@ -75,10 +75,13 @@ def exact_quantiles(
                 ]
             )
         ),
-    ).withColumn("_g", F.lit(0))
-    # One row per group and probability: broadcast when there are no group columns.
-    keys = [*by, "_g"]
-    joined = vals.withColumn("_g", F.lit(0)).join(F.broadcast(brackets) if not by else brackets, keys, "inner")
+    )
+    if by:
+        joined = vals.join(brackets, list(by), "inner")
+    else:
+        # Without groups the brackets are a short list: one scalar subquery, exploded.
+        listed = brackets.agg(F.collect_list(F.struct("_n", "p", "_lo", "_hi")).alias("b")).scalar()
+        joined = vals.select("*", F.inline(listed))
     below = joined.groupBy(*by, "p", "_n").agg(F.count_if(F.col("_x") < F.col("_lo")).alias("_below"))
     inside = (
         joined.where(F.col("_x").between(F.col("_lo"), F.col("_hi")))
@@ -128,9 +131,8 @@ def histogram(
     :func:`exact_quantiles`, which never gathers a whole group); the counts need one more
     pass, with the edges joined as a one-row-per-group table.
     """
-    # Shared edges are keyed by a constant so that every join below is an equi-join.
-    vals = df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value))).withColumn("_g", F.lit(0))
-    edge_keys = ["_g"] if shared else list(by)
+    vals = df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
+    edge_keys = [] if shared else list(by)
     quart = exact_quantiles(vals, value, (0.25, 0.75), edge_keys).groupBy(*edge_keys).agg(
         F.array(
             F.max(F.when(F.col("p") == 0.25, F.col("q"))), F.max(F.when(F.col("p") == 0.75, F.col("q")))
@@ -140,7 +142,11 @@ def histogram(
         F.count(F.lit(1)).alias("_n"),
         F.min(value).cast("double").alias("_lo"),
         F.max(value).cast("double").alias("_hi"),
-    ).join(quart, edge_keys, "inner")
+    )
+    if edge_keys:
+        stats = stats.join(quart, edge_keys, "inner")
+    else:
+        stats = stats.withColumn("_q", quart.select("_q").scalar())
     k = (
         _auto_bins(F.col("_n"), F.col("_lo"), F.col("_hi"), F.col("_q")[0], F.col("_q")[1])
         if bins == "auto"
@@ -168,13 +174,19 @@ def histogram(
         .when((raw_bin < F.col("_k") - 1) & (x >= lower(raw_bin + 1)), raw_bin + 1)
         .otherwise(raw_bin)
     )
-    # The edges table has one row per group (a single row when shared), so it is
-    # broadcast; the values are never shuffled, only their per-bin counts.
-    binned = vals.join(F.broadcast(edges), edge_keys, "inner")
+    # Per-group edges hold one row per group and are joined on the group keys; shared
+    # edges are one row, used as a scalar subquery. The values are never shuffled, only
+    # their per-bin counts.
+    if edge_keys:
+        binned = vals.join(F.broadcast(edges), edge_keys, "inner")
+        frame = vals.select(*by).distinct().join(F.broadcast(edges), edge_keys, "inner")
+    else:
+        shared_edges = edges.select(F.struct("_k", "_lo", "_r").alias("e")).scalar()
+        attach = [shared_edges.getField(c).alias(c) for c in ("_k", "_lo", "_r")]
+        binned = vals.select("*", *attach)
+        frame = (vals.select(*by).distinct() if by else vals.sparkSession.range(1).drop("id")).select("*", *attach)
     counts = binned.groupBy(*by, fixed.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
 
-    groups = vals.select("_g", *by).distinct()
-    frame = groups.join(F.broadcast(edges), edge_keys, "inner")
     all_bins = frame.withColumn("bin", F.explode(F.sequence(F.lit(0), F.col("_k") - 1)))
     out = (
         all_bins.join(counts, [*by, "bin"], "left")
@@ -224,12 +236,14 @@ def to_long(df: DataFrame, ids: Sequence[str], metrics: Sequence[str]) -> DataFr
 def period_overlay(series: DataFrame, periods: Sequence[tuple[str, object, object]]) -> DataFrame:
     """Rows of a long series falling in each named period (inclusive dates).
 
-    Periods may overlap: a shared day appears once in each. The periods table is the
-    caller's short list, broadcast for a range join.
+    Periods may overlap: a shared day appears once in each.
     """
-    spark = series.sparkSession
-    table = spark.createDataFrame(
-        [(name, str(lo), str(hi)) for name, lo, hi in periods], "period string, lo string, hi string"
-    ).select("period", F.col("lo").cast("date").alias("lo"), F.col("hi").cast("date").alias("hi"))
-    joined = series.join(F.broadcast(table), F.col("day").between(F.col("lo"), F.col("hi")), "inner")
+    listed = F.array(
+        *[
+            F.struct(F.lit(name).alias("period"), F.lit(str(lo)).cast("date").alias("lo"), F.lit(str(hi)).cast("date").alias("hi"))
+            for name, lo, hi in periods
+        ]
+    )
+    # The periods are the caller's short list: each row is matched against it in place.
+    joined = series.select("*", F.inline(listed)).where(F.col("day").between(F.col("lo"), F.col("hi")))
     return joined.select("period", "metric", "day", "value")
