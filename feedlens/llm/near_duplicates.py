@@ -83,8 +83,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys = (low.reshape(BANDS, ROWS) * odd).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64) * _ODD[40]
             bands.append(mix(keys).view(np.int64))
         yield pa.RecordBatch.from_arrays(
-            [piece.column("id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(packed, pa.list_(pa.int64())), pa.array(bands, pa.list_(pa.int64()))],
-            ["id", "n_shingles", "node", "packed", "bands"],
+            [piece.column("id"), piece.column("key"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(packed, pa.list_(pa.int64())), pa.array(bands, pa.list_(pa.int64()))],
+            ["id", "key", "n_shingles", "node", "packed", "bands"],
         )
 
 
@@ -120,26 +120,11 @@ def _confirmed(pairs: DataFrame, signed: DataFrame, sets: DataFrame, percent: in
     )
 
 
-def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
-    """Group documents whose sets of five-word shingles have a Jaccard similarity of at
-    least ``percent`` / 100, directly or through other documents.
-
-    Returns per input row: the id, ``n_shingles``, ``component_id`` (the least id of the
-    group) and ``kept`` (whether this is the id that stays). Documents with the same set
-    are one node from the start. Nodes that share a band of MinHash values are candidates:
-    each is compared with one hub first, then with the hub of every band whose members are
-    not connected yet, and what is still apart is compared in full, so a large group costs
-    a few comparisons per member while no link is lost.
-
-    A null or blank text has no shingles and stays on its own. A null id never names a
-    group that has another id. Repeated rows get equal answers. Other columns are ignored;
-    an empty table gives an empty result.
-    """
-    spark = docs.sparkSession
-    rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
+def _grouped(docs: DataFrame, id: str, text: str, percent: int) -> DataFrame:
+    rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.xxhash64(id, text).alias("key"))
     kind = docs.schema[id].dataType.simpleString()
     signed_rows = materialize(
-        rows.mapInArrow(_sign, f"id {kind}, n_shingles long, node long, packed array<long>, bands array<long>"), "near_duplicates"
+        rows.mapInArrow(_sign, f"id {kind}, key long, n_shingles long, node long, packed array<long>, bands array<long>"), "near_duplicates"
     )
     nodes = materialize(
         signed_rows.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("first_id"), F.first("packed").alias("packed"), F.first("bands").alias("bands")),
@@ -172,10 +157,37 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", per
 
     grouped = nodes.join(connected_components(links), "node", "left").select("node", "first_id", F.coalesce("component", "node").alias("component"))
     least = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    answers = grouped.join(least, "component").select("node", "component_id")
-    result = signed_rows.select("id", "n_shingles", "node").join(answers, "node", "left")
-    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id"))
-    return result.select(F.col("id").alias(id), "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept"))
+    answers = grouped.join(least, "component").select("node", "component", "component_id")
+    result = signed_rows.select("id", "key", "n_shingles", "node").join(answers, "node", "left")
+    linked = F.col("n_shingles") > 0
+    component = F.when(linked, F.col("component_id")).otherwise(F.col("id"))
+    group = F.when(linked, F.col("component")).otherwise(F.col("key"))
+    return result.select("id", "key", "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept"), group.alias("group"))
+
+
+def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
+    """Group documents whose sets of five-word shingles have a Jaccard similarity of at
+    least ``percent`` / 100, directly or through other documents.
+
+    Returns per input row: the id, ``n_shingles``, ``component_id`` (the least id of the
+    group) and ``kept`` (whether this is the id that stays). Documents with the same set
+    are one node from the start. Nodes that share a band of MinHash values are candidates:
+    each is compared with one hub first, then with the hub of every band whose members are
+    not connected yet, and what is still apart is compared in full, so a large group costs
+    a few comparisons per member while no link is lost.
+
+    A null or blank text has no shingles and stays on its own. A null id never names a
+    group that has another id. Repeated rows get equal answers. Other columns are ignored;
+    an empty table gives an empty result.
+    """
+    return _grouped(docs, id, text, percent).select(F.col("id").alias(id), "n_shingles", "component_id", "kept")
+
+
+def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
+    """One row, with all its columns, of each group that ``near_duplicates`` finds: the one
+    with the least id. Of rows that are equal in id and text, one stays."""
+    chosen = _grouped(docs, id, text, percent).where("kept").groupBy("group").agg(F.min("key").alias("_key")).select("_key")
+    return docs.withColumn("_key", F.xxhash64(id, text)).join(chosen, "_key").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
