@@ -38,16 +38,16 @@ def shingle_sets(texts: pa.Array, words: int = SHINGLE_WORDS) -> Iterator[np.nda
         if end - start >= words:
             yield np.unique(runs[start : end - words + 1])
         elif end > start:
-            whole = (hashes[start:end] * _ODD[: end - start]).sum(dtype=np.uint64) + _ODD[32 + end - start]
-            yield mix(np.array([whole], np.uint64))
+            whole = (hashes[start:end] * _ODD[: end - start]).sum(dtype=np.uint64, keepdims=True)
+            yield mix(whole + _ODD[32 + end - start])
         else:
             yield hashes[:0]
 
 
 def set_node(shingles: np.ndarray) -> int:
     """One 64-bit identifier for a whole set."""
-    total = mix(shingles).sum(dtype=np.uint64)
-    return int(mix(np.array([total + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
+    total = mix(shingles).sum(dtype=np.uint64, keepdims=True)
+    return int(mix(total + np.uint64(len(shingles))).view(np.int64)[0])
 
 
 def minima(shingles: np.ndarray) -> np.ndarray:
