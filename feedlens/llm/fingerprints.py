@@ -46,7 +46,7 @@ def with_fingerprint(docs: DataFrame, text: str, into: str) -> DataFrame:
 
     def neighbours(paragraph: Column) -> Column:
         words = F.split(paragraph, " ")
-        return F.zip_with(words, F.slice(words, 2, 2147483647), lambda a, b: F.xxhash64(a, b))
+        return F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(a, b))
 
     found = found.withColumn(pairs, F.flatten(F.transform(paragraphs, neighbours)))
     for level in range(1, LEVELS):

@@ -17,7 +17,8 @@ SHINGLE_WORDS = 5
 BANDS, ROWS = 40, 5  # a pair of similarity 0.75 shares no band with probability 2e-5
 _MINIMA = BANDS * ROWS
 _WORDS64 = 4  # longs that hold one bit of every minimum
-_ESTIMATE_MARGIN = 0.25  # over six standard errors of the estimate
+_ESTIMATE_MARGIN = 0.15  # four standard errors of the estimate
+_HUB_ROUNDS = 3
 
 _rng = np.random.default_rng(977)
 _ODD = _rng.integers(1, 1 << 62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -131,8 +132,13 @@ def _grouped(docs: DataFrame, id: str, text: str, percent: int) -> DataFrame:
         "near_duplicates",
     )
     banded = nodes.select("node", F.explode("bands").alias("band"))
-    hubs = banded.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    shared = materialize(banded.join(hubs, "band"), "near_duplicates")
+    crowds = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = materialize(banded.join(crowds, "band"), "near_duplicates")
+    # A text that many others were made from shares bands with most of them: the best hub.
+    central = shared.groupBy("node").agg(F.sum("n").alias("degree")).select("node", F.struct("degree", "node").alias("rank"))
+    ranked = shared.join(central, "node")
+    hubs = ranked.groupBy("band").agg(F.max("rank").alias("hub"))
+    nearest = ranked.join(hubs, "band").groupBy("node").agg(F.max("hub").alias("hub")).select(F.col("node").alias("a"), F.col("hub.node").alias("b"))
 
     # One document per candidate node is enough to build its set.
     wanted = shared.select("node").distinct().join(nodes, "node").select(F.col("first_id").alias("of")).distinct()
@@ -140,19 +146,21 @@ def _grouped(docs: DataFrame, id: str, text: str, percent: int) -> DataFrame:
     hashed = texts.select("text").mapInArrow(_hash_sets, "node long, shingles array<long>")
     sets = materialize(hashed.dropDuplicates(["node"]), "near_duplicates")
 
-    links = _confirmed(shared.where("node <> hub").groupBy(F.col("node").alias("a")).agg(F.min("hub").alias("b")), nodes, sets, percent)
-    links = materialize(links, "near_duplicates")
-    for step in ("hubs", "rest"):
+    links = materialize(_confirmed(nearest.where("a <> b"), nodes, sets, percent), "near_duplicates")
+    for step in range(_HUB_ROUNDS + 1):
         labels = connected_components(links)
-        labelled = shared.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node")).select("band", "node", "hub", "label")
+        labelled = shared.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node")).select("band", "node", "label")
         apart = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-        open_rows = materialize(labelled.join(apart, "band"), "near_duplicates")
-        if step == "hubs":
-            hub_labels = open_rows.where("node = hub").select("band", F.col("label").alias("hub_label"))
-            pairs = open_rows.join(hub_labels, "band").where("label <> hub_label").select(F.col("node").alias("a"), F.col("hub").alias("b"))
+        if step < _HUB_ROUNDS:
+            open_rows = materialize(labelled.join(apart, "band"), "near_duplicates")
+            drawn = open_rows.groupBy("band").agg(F.min_by(F.struct("node", "label"), F.xxhash64("node", F.lit(step))).alias("hub"))
+            pairs = open_rows.join(drawn, "band").where("label <> hub.label").select(F.col("node").alias("a"), F.col("hub.node").alias("b"))
         else:
-            others = open_rows.select("band", F.col("node").alias("b"), F.col("label").alias("other"))
-            pairs = open_rows.where("label <> low").join(others, "band").where("other < label").select(F.col("node").alias("a"), "b")
+            open_rows = materialize(labelled.join(apart, "band").join(nodes.select("node", "packed"), "node"), "near_duplicates")
+            others = open_rows.select("band", F.col("node").alias("b"), F.col("label").alias("other"), F.col("packed").alias("packed_b"))
+            similar = estimated_similarity("packed", "packed_b") >= percent / 100 - _ESTIMATE_MARGIN
+            ones = open_rows.where("label <> low").withColumnRenamed("band", "own")
+            pairs = ones.join(others, (F.col("own") == F.col("band")) & (F.col("other") < F.col("label")) & similar).select(F.col("node").alias("a"), "b")
         links = materialize(links.union(_confirmed(pairs.distinct(), nodes, sets, percent)), "near_duplicates")
 
     grouped = nodes.join(connected_components(links), "node", "left").select("node", "first_id", F.coalesce("component", "node").alias("component"))
@@ -172,9 +180,9 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", per
     Returns per input row: the id, ``n_shingles``, ``component_id`` (the least id of the
     group) and ``kept`` (whether this is the id that stays). Documents with the same set
     are one node from the start. Nodes that share a band of MinHash values are candidates:
-    each is compared with one hub first, then with the hub of every band whose members are
-    not connected yet, and what is still apart is compared in full, so a large group costs
-    a few comparisons per member while no link is lost.
+    each is compared with the most central one first, then with a few drawn ones of every
+    band whose members are not connected yet, and what is still apart is compared in full,
+    so a large group costs a few comparisons per member while no link is lost.
 
     A null or blank text has no shingles and stays on its own. A null id never names a
     group that has another id. Repeated rows get equal answers. Other columns are ignored;

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -16,34 +15,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from feedlens.llm.vectors import pieces
+from feedlens.llm.vectors import IS_SPACE, pieces, span_hashes, text_bytes
 
 END_ID = 1
 MAX_TOKENS, MAX_SEGMENTS = 2048, 64
 POOL = 4000  # pieces that wait for a place at a time
 FULL_ENOUGH = 0.99
-_CACHED_WORDS = 500_000
-
-# White space and the word after it. Byte-level tokens never span such a cut, so each
-# distinct word is encoded once; U+001C to U+001F are no white space to the tokenizer.
-_WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+_CACHED_WORDS = 1_000_000
 
 
 class WordEncoder:
-    """Token ids of texts, by a byte-level BPE tokenizer, with the ids of words kept."""
+    """Token ids of texts, by a byte-level BPE tokenizer that encodes each word once.
+
+    Byte-level tokens never span the place where white space follows a word, so texts are
+    cut there and the ids of each distinct piece are kept.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        words = [_WORD.findall(text) for text in texts]
+        self.known: dict[int, bytes] = {}
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+        if not len(data):
+            return [np.zeros(0, np.uint32)] * (len(offsets) - 1)
+        first = IS_SPACE[data]
+        first[1:] &= data[:-1] > 32
+        # White space beyond ASCII begins with one of these bytes; no cut right behind it.
+        first[2:] &= data[:-2] != 0xC2
+        first[3:] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+        first[offsets[:-1][offsets[:-1] < len(data)]] = True
+        starts = np.flatnonzero(first)
+        ends = np.append(starts[1:], len(data))
+        words, at, back = np.unique(span_hashes(data, starts), return_index=True, return_inverse=True)
+        words = words.tolist()
         if len(self.known) > _CACHED_WORDS:
             self.known.clear()
-        new = [w for w in set().union(*words) if w not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        new = [(word, k) for word, k in zip(words, at.tolist()) if word not in self.known]
+        texts = [data[starts[k] : ends[k]].tobytes().decode() for _, k in new]
+        for (word, _), found in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
             self.known[word] = array("I", found.ids).tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, w)), np.uint32) for w in words]
+        pieces_ids = [self.known[word] for word in words]
+        sizes = np.fromiter(map(len, pieces_ids), np.int64, len(words)) // 4
+        begins = np.cumsum(sizes) - sizes
+        own = sizes[back]
+        until = np.concatenate([[0], np.cumsum(own)])
+        places = np.arange(until[-1]) + np.repeat(begins[back] - until[:-1], own)
+        ids = np.frombuffer(b"".join(pieces_ids), np.uint32)[places]
+        cut = until[np.searchsorted(starts, offsets)]
+        return [ids[a:b] for a, b in zip(cut[:-1], cut[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -148,8 +167,8 @@ def pack(
             fields = fields or [pa.field("id", piece.schema.field("id").type)] + [
                 pa.field(n, pa.binary() if n == "ids" else pa.int64()) for n in ("start", "length", "ids", "doc_tokens", "sequence_id", "offset")
             ]
-            heads = encoder.encode([v or "" for v in piece.column("prompt").to_pylist()])
-            tails = encoder.encode([v or "" for v in piece.column("text").to_pylist()])
+            heads = encoder.encode(*text_bytes(piece.column("prompt")))
+            tails = encoder.encode(*text_bytes(piece.column("text")))
             for doc, head, tail in zip(piece.column("id").to_pylist(), heads, tails):
                 ids = np.concatenate([head, tail, np.array([END_ID], np.uint32)])
                 for start, end in cuts(len(ids), len(head), max_tokens, max_loss):

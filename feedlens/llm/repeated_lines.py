@@ -11,7 +11,7 @@ MIN_WORDS = 25
 def _doubled(shorter: str, half: int) -> Column:
     """Names of the runs of ``2 * half`` lines that start at each line, made of the names of
     their two halves; null where the text ends before."""
-    return F.zip_with(shorter, F.slice(shorter, half + 1, 2147483647), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
+    return F.zip_with(shorter, F.slice(shorter, half + 1, F.size(shorter)), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
 
 
 def _reach(words: Column, at: Column, step: int, least: int) -> Column:

@@ -19,8 +19,9 @@ _INVERSE = np.uint64(pow(int(_ODD), -1, 1 << 64))
 _BYTE = _rng.integers(1, 1 << 63, 256, dtype=np.uint64)
 _BYTE[65:91] = _BYTE[97:123]
 _BYTE[SPACES] = 0
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[SPACES] = True
+_ANY_BYTE = _rng.integers(1, 1 << 63, 256, dtype=np.uint64)
+IS_SPACE = np.zeros(256, bool)
+IS_SPACE[SPACES] = True
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
@@ -66,7 +67,7 @@ def _power(kind: str, n: int) -> np.ndarray:
 
 def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Positions where words begin; a word never spans two rows."""
-    inside = ~_IS_SPACE[data]
+    inside = ~IS_SPACE[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     at = offsets[:-1][offsets[:-1] < len(data)]
@@ -74,11 +75,21 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(first)
 
 
+def _hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash of the values from each start to the next that doesn't depend on the place."""
+    sums = np.add.reduceat(values * _power("up", len(values)), starts)
+    return mix(sums * _power("down", len(values))[starts])
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the exact bytes from each start to the next, or to the end."""
+    return _hashes(_ANY_BYTE[data], starts)
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash per word, A-Z lower-cased, and where each row's words begin and end."""
     starts = word_starts(data, offsets)
     rows = np.searchsorted(starts, offsets)
     if not len(starts):
         return np.zeros(0, np.uint64), rows
-    sums = np.add.reduceat(_BYTE[data] * _power("up", len(data)), starts)
-    return mix(sums * _power("down", len(data))[starts]), rows
+    return _hashes(_BYTE[data], starts), rows
