@@ -17,7 +17,8 @@ _MODULUS = (1 << 62) - 1
 _PLACES = WIDTH * 64
 
 
-def _lane_sum(hashes: Column) -> Column:
+def _lane_sum(paragraphs: str, lane: int) -> Column:
+    hashes = F.transform(paragraphs, lambda p: F.xxhash64(p, F.lit(lane)))
     return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, h: (total + h.bitwiseAND(F.lit(_MODULUS))).bitwiseAND(F.lit(_MODULUS)))
 
 
@@ -53,7 +54,7 @@ def with_fingerprint(docs: DataFrame, text: str, into: str) -> DataFrame:
         # The bits above those that name the place choose the level.
         finer = F.filter(f"{into}_pairs_{level - 1}", lambda h: F.shiftrightunsigned(h, 9 + 3 * level).bitwiseAND(F.lit(7)) == 0)
         found = found.withColumn(f"{into}_pairs_{level}", finer)
-    lanes = [_lane_sum(F.transform(paragraphs, lambda p, lane=lane: F.xxhash64(p, F.lit(lane)))) for lane in range(LANES)]
+    lanes = [_lane_sum(paragraphs, lane) for lane in range(LANES)]
     places = [_places(F.col(f"{into}_pairs_{level}"), word) for level in range(LEVELS) for word in range(WIDTH)]
     found = found.withColumn(into, F.array(*lanes, *places))
     return found.drop(paragraphs, *(f"{into}_pairs_{level}" for level in range(LEVELS)))

@@ -75,7 +75,7 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(first)
 
 
-def _hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def sequence_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A hash of the values from each start to the next that doesn't depend on the place."""
     sums = np.add.reduceat(values * _power("up", len(values)), starts)
     return mix(sums * _power("down", len(values))[starts])
@@ -83,7 +83,7 @@ def _hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the exact bytes from each start to the next, or to the end."""
-    return _hashes(_ANY_BYTE[data], starts)
+    return sequence_hashes(_ANY_BYTE[data], starts)
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,4 +92,12 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     rows = np.searchsorted(starts, offsets)
     if not len(starts):
         return np.zeros(0, np.uint64), rows
-    return _hashes(_BYTE[data], starts), rows
+    return sequence_hashes(_BYTE[data], starts), rows
+
+
+def gram_hashes(data: np.ndarray, n: int) -> np.ndarray:
+    """A 64-bit hash of the ``n`` bytes that start at each place."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_ANY_BYTE[data] * _power("up", len(data)), out=sums[1:])
+    count = max(0, len(data) - n + 1)
+    return mix((sums[n:] - sums[:count]) * _power("down", len(data))[:count])

@@ -39,7 +39,8 @@ def test_sequences_keep_every_limit_and_every_token(make_docs):
     for doc, own in packed[packed["doc_id"] != 7].groupby("doc_id"):
         ids = np.frombuffer(b"".join(own.sort_values("start")["ids"]), np.uint32).tolist()
         assert ids == prompt + whole.encode(dict(rows)[doc] or "", add_special_tokens=False).ids + [END_ID]
-    assert packed["length"].sum() / 512 > 0.75 * packed["sequence_id"].nunique()
+    # The limit on loss-bearing tokens is the one that binds here.
+    assert (packed["length"].sum() - len(prompt) * len(rows)) / 400 > 0.9 * packed["sequence_id"].nunique()
 
 
 def test_an_empty_table_and_cuts():
