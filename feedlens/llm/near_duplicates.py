@@ -128,7 +128,7 @@ def _grouped(docs: DataFrame, id: str, text: str, percent: int) -> DataFrame:
         rows.mapInArrow(_sign, f"id {kind}, key long, n_shingles long, node long, packed array<long>, bands array<long>"), "near_duplicates"
     )
     nodes = materialize(
-        signed_rows.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("first_id"), F.first("packed").alias("packed"), F.first("bands").alias("bands")),
+        signed_rows.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("first_id"), F.first("n_shingles").alias("size"), F.first("packed").alias("packed"), F.first("bands").alias("bands")),
         "near_duplicates",
     )
     banded = nodes.select("node", F.explode("bands").alias("band"))
@@ -156,9 +156,11 @@ def _grouped(docs: DataFrame, id: str, text: str, percent: int) -> DataFrame:
             drawn = open_rows.groupBy("band").agg(F.min_by(F.struct("node", "label"), F.xxhash64("node", F.lit(step))).alias("hub"))
             pairs = open_rows.join(drawn, "band").where("label <> hub.label").select(F.col("node").alias("a"), F.col("hub.node").alias("b"))
         else:
-            open_rows = materialize(labelled.join(apart, "band").join(nodes.select("node", "packed"), "node"), "near_duplicates")
-            others = open_rows.select("band", F.col("node").alias("b"), F.col("label").alias("other"), F.col("packed").alias("packed_b"))
-            similar = estimated_similarity("packed", "packed_b") >= percent / 100 - _ESTIMATE_MARGIN
+            open_rows = materialize(labelled.join(apart, "band").join(nodes.select("node", "size", "packed"), "node"), "near_duplicates")
+            others = open_rows.select("band", F.col("node").alias("b"), F.col("label").alias("other"), F.col("size").alias("size_b"), F.col("packed").alias("packed_b"))
+            # Sets whose sizes differ too much can't be similar enough.
+            sized = F.least("size", "size_b") * 100 >= F.greatest("size", "size_b") * percent
+            similar = sized & (estimated_similarity("packed", "packed_b") >= percent / 100 - _ESTIMATE_MARGIN)
             ones = open_rows.where("label <> low").withColumnRenamed("band", "own")
             pairs = ones.join(others, (F.col("own") == F.col("band")) & (F.col("other") < F.col("label")) & similar).select(F.col("node").alias("a"), "b")
         links = materialize(links.union(_confirmed(pairs.distinct(), nodes, sets, percent)), "near_duplicates")
