@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters removed by "trimming white space": space, tab, line feed, carriage return,
@@ -73,3 +76,10 @@ def hash_to_long(*parts: str | Column) -> Column:
 def hash_uniform(*parts: str | Column) -> Column:
     """A repeatable pseudo-random double in [0, 1) derived from :func:`hash_to_long`."""
     return hash_to_long(*parts).cast("double") / F.lit(float(16**15))
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on ``keys`` where NULL equals NULL; the keys of ``left`` are kept."""
+    renamed = right.select(*[F.col(c).alias(f"_right_{c}") if c in keys else F.col(c) for c in right.columns])
+    same = reduce(lambda a, b: a & b, [left[k].eqNullSafe(renamed[f"_right_{k}"]) for k in keys])
+    return left.join(renamed, same, how).drop(*[f"_right_{k}" for k in keys])

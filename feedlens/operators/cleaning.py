@@ -10,10 +10,12 @@ viral post is spread over many reducers because the hash covers all columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedlens.functions.columns import VALID_ACTIONS, event_day, normalized_action, trim_ws
+from feedlens.sources.tables import FEED_ACTIONS_SCHEMA
 
 # Columns that identify one action: everything but the delivery time.
 ACTION_COLUMNS = (
@@ -91,6 +93,11 @@ def quarantined_records(raw: DataFrame) -> DataFrame:
     )
 
 
+def clean_schema(spark: SparkSession) -> StructType:
+    """The schema of clean actions, known without any."""
+    return clean_actions(spark.createDataFrame([], FEED_ACTIONS_SCHEMA)).schema
+
+
 def in_date_range(start, end, ts: str = "time") -> F.Column:
     """Calendar date of ``ts`` within ``[start, end]``, both ends included.
 

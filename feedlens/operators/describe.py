@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import ratio
+from feedlens.functions.columns import join_null_safe, ratio
 
 
 def arm_balance(units: DataFrame, arm: str = "exp_group", by: Sequence[str] = ()) -> DataFrame:
@@ -178,8 +178,8 @@ def histogram(
     # edges are one row, used as a scalar subquery. The values are never shuffled, only
     # their per-bin counts.
     if edge_keys:
-        binned = vals.join(F.broadcast(edges), edge_keys, "inner")
-        frame = vals.select(*by).distinct().join(F.broadcast(edges), edge_keys, "inner")
+        binned = join_null_safe(vals, edges, edge_keys, "inner")
+        frame = join_null_safe(vals.select(*by).distinct(), edges, edge_keys, "inner")
     else:
         shared_edges = edges.select(F.struct("_k", "_lo", "_r").alias("e")).scalar()
         attach = [shared_edges.getField(c).alias(c) for c in ("_k", "_lo", "_r")]
@@ -189,7 +189,7 @@ def histogram(
 
     all_bins = frame.withColumn("bin", F.explode(F.sequence(F.lit(0), F.col("_k") - 1)))
     out = (
-        all_bins.join(counts, [*by, "bin"], "left")
+        join_null_safe(all_bins, counts, [*by, "bin"], "left")
         .withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("long"))
         .withColumn("lower", lower(F.col("bin")))
         .withColumn(

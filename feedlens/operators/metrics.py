@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import event_day, ratio, round_half_even
+from feedlens.functions.columns import event_day, join_null_safe, ratio, round_half_even
 from feedlens.operators.cleaning import in_date_range
 
 DAILY_METRICS = ("dau", "likes", "views", "ctr", "avg_likes", "avg_views", "new_posts")
@@ -140,10 +140,11 @@ def daily_metrics(
     keys = ["day", *by]
     if not by:
         posts = F.broadcast(posts)
+    # A segment value may be NULL (users without a country), and is a segment then.
     if how == "inner":
-        joined = activity.join(posts, keys, "inner")
+        joined = join_null_safe(activity, posts, keys, "inner")
     elif how == "left":
-        joined = activity.join(posts, keys, "left").fillna(0, subset=["new_posts"])
+        joined = join_null_safe(activity, posts, keys, "left").fillna(0, subset=["new_posts"])
     elif how == "all_days":
         if by:
             # Every day of the window for every segment that acted in it: a generator
@@ -156,8 +157,7 @@ def daily_metrics(
         else:
             frame = calendar(activity.sparkSession, start, end)
         joined = (
-            frame.join(activity, keys, "left")
-            .join(posts, keys, "left")
+            join_null_safe(join_null_safe(frame, activity, keys, "left"), posts, keys, "left")
             .fillna(0, subset=["dau", "likes", "views", "new_posts"])
         )
     else:

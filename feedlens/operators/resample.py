@@ -33,6 +33,8 @@ INDEX = "_idx"
 # are shuffle-joined on (test, arm, index), which spreads evenly since indices are
 # uniform.
 MAX_BROADCAST_UNITS = 2_000_000
+# A task hands on its draws whenever it holds so many, or one sample if that is larger.
+DRAWN_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -70,22 +72,25 @@ def _draw_batches(seed: int):
     arm); emitted as flat rows so no array is exploded afterwards."""
     import pyarrow as pa
 
+    def as_batch(*columns):
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in columns], names=[KEY, "replicate", ARM_INDEX, INDEX])
+
     def draw(batches):
         for batch in batches:
             cols = batch.to_pydict()
-            tests, reps, arms, idxs = [], [], [], []
+            tests, reps, arms, idxs, rows = [], [], [], [], 0
             for test, rep, arm, size, n in zip(cols["test"], cols["replicate"], cols["arm"], cols["size"], cols["n"]):
                 rng = np.random.default_rng([seed, int(test) & 0x7FFFFFFF, int(rep), int(arm)])
                 idxs.append(rng.choice(int(size), size=int(n), replace=False).astype(np.int64))
                 tests.append(np.full(int(n), test, dtype=np.int64))
                 reps.append(np.full(int(n), rep, dtype=np.int64))
                 arms.append(np.full(int(n), arm, dtype=np.int32))
-            if not idxs:
-                continue
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(x)) for x in (tests, reps, arms, idxs)],
-                names=[KEY, "replicate", ARM_INDEX, INDEX],
-            )
+                rows += int(n)
+                if rows >= DRAWN_ROWS:
+                    yield as_batch(tests, reps, arms, idxs)
+                    tests, reps, arms, idxs, rows = [], [], [], [], 0
+            if idxs:
+                yield as_batch(tests, reps, arms, idxs)
 
     return draw
 
@@ -97,7 +102,7 @@ def draw_indices(spark, draws: Sequence[ArmDraw], seed: int, partitions: int | N
     plan = spark.createDataFrame(rows, schema)
     tasks = plan.withColumn("replicate", F.explode(F.sequence(F.lit(0).cast("long"), F.col("replicates") - 1)))
     total = sum(d.replicates * d.n for d in draws if d.n > 0)
-    parts = partitions or max(1, min(4096, total // 1_000_000 + spark.sparkContext.defaultParallelism))
+    parts = partitions or total // 1_000_000 + spark.sparkContext.defaultParallelism
     return (
         tasks.repartition(parts, "test", "replicate")
         .select("test", "replicate", "arm", "size", "n")

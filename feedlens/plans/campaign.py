@@ -121,11 +121,9 @@ def campaigns_impact_all_job(spark: SparkSession, data_dir: str, alpha: float =
     """
     days = label_campaign_days(valid_campaigns(read_campaigns(spark, data_dir)))
     span = days.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
-    if span["lo"] is None:
-        return spark.createDataFrame([], "campaign_id int, metric string").select(
-            "campaign_id", "metric", *[F.lit(None).alias(c) for c in SUMMARY_COLUMNS]
-        )
-    daily = daily_metrics_job(spark, data_dir, start=span["lo"], end=span["hi"], how="all_days")
+    # Without a valid campaign the join below leaves no series, but every column has its type.
+    window = {"start": span["lo"], "end": span["hi"]} if span["lo"] else {}
+    daily = daily_metrics_job(spark, data_dir, how="all_days", **window)
     long = describe.to_long(daily, ["day"], params.MODELLED_METRICS)
     series = materialize(long.join(days, "day", "inner"), "impact_series")
     keys = ["campaign_id", "metric"]

@@ -12,13 +12,14 @@ from feedlens.sources import read_feed_actions
 
 
 def write_clean_actions(clean: DataFrame, path: str) -> None:
-    """Write clean actions partitioned by day; a rerun replaces the whole output."""
-    clean.repartition("day").write.mode("overwrite").partitionBy("day").parquet(path)
+    """Write clean actions partitioned by day; a rerun replaces the whole output. A large day
+    is split over several tasks."""
+    clean.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(path)
 
 
 def read_clean_actions(spark: SparkSession, path: str) -> DataFrame:
     """Read a clean action table back with its canonical column order."""
-    return spark.read.parquet(path).select(*cleaning.CLEAN_COLUMNS)
+    return spark.read.schema(cleaning.clean_schema(spark)).parquet(path).select(*cleaning.CLEAN_COLUMNS)
 
 
 def ingest_feed_actions(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:

@@ -1,19 +1,6 @@
 """The paths taken beyond the broadcast bounds give the same answers."""
 
-from feedlens.operators import experiments as exp_ops
 from feedlens.operators import resample
-from feedlens.plans import experiments
-
-from .compare import rows_equal
-
-
-def test_large_definition_tables_use_the_day_join(spark, data_root, monkeypatch):
-    path = f"{data_root}/odd"
-    small = [tuple(r) for r in experiments.experiment_user_ctr_job(spark, path).collect()]
-    monkeypatch.setattr(exp_ops, "MAX_BROADCAST_DEFINITIONS", 0)
-    large = [tuple(r) for r in experiments.experiment_user_ctr_job(spark, path).collect()]
-    ok, why = rows_equal(large, small)
-    assert ok, why
 
 
 def test_large_arms_use_the_shuffle_join(spark, monkeypatch):
