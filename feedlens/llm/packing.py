@@ -90,20 +90,26 @@ def fill(sizes: np.ndarray, limits: np.ndarray) -> list[list[int]]:
     """
     shares = sizes / limits
     scarce = shares.mean(axis=0) if len(shares) else shares
-    waiting = np.arange(len(sizes))
+    waiting, columns = np.arange(len(sizes)), list(sizes.T)
     bins = []
     while len(waiting):
-        left, chosen = limits.copy(), []
-        while len(waiting):
-            own = sizes[waiting]
-            value = np.where((own <= left).all(axis=1), shares[waiting] @ (scarce * left / limits), -1.0)
+        left, chosen, free = limits.copy(), [], np.ones(len(waiting), bool)
+        own = shares[waiting]
+        while True:
+            fits = free.copy()
+            for column, most in zip(columns, left):
+                fits &= column <= most
+            value = np.where(fits, own @ (scarce * left / limits), -1.0)
             best = int(value.argmax())
             if value[best] < 0:
                 break
             chosen.append(int(waiting[best]))
-            left = left - own[best]
-            waiting = np.delete(waiting, best)
+            left = left - sizes[waiting[best]]
+            free[best] = False
+        if not chosen:
+            raise ValueError("an item exceeds a limit on its own")
         bins.append(chosen)
+        waiting, columns = waiting[free], [column[free] for column in columns]
     return bins
 
 
