@@ -18,7 +18,7 @@ BANDS, ROWS = 40, 5  # a pair of similarity 0.75 shares no band with probability
 _MINIMA = BANDS * ROWS
 _WORDS64 = 4  # longs that hold one bit of every minimum
 _ESTIMATE_MARGIN = 0.15  # four standard errors of the estimate
-_HUB_ROUNDS = 3
+_HUB_ROUNDS = 1
 
 _rng = np.random.default_rng(977)
 _ODD = _rng.integers(1, 1 << 62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -106,11 +106,22 @@ def estimated_similarity(a: str, b: str) -> Column:
     return 1 - differing / F.lit(_MINIMA * 0.75)
 
 
-def _confirmed(pairs: DataFrame, signed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar enough; the estimate only spares comparisons."""
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether two candidates can be similar enough. They have at most the lesser number of
+    known shingles in common, which is a strict bound; the estimate rules out the rest."""
+    bound = F.least(f"known{a}", f"known{b}") * (100 + percent) >= (F.col(f"size{a}") + F.col(f"size{b}")) * percent
+    return bound & (estimated_similarity(f"packed{a}", f"packed{b}") >= percent / 100 - _ESTIMATE_MARGIN)
+
+
+def _described(candidates: DataFrame, side: str) -> DataFrame:
+    return candidates.select(F.col("node").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("size", "known", "packed")])
+
+
+def _confirmed(pairs: DataFrame, candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose whole sets are similar enough."""
     for side in "ab":
-        pairs = pairs.join(signed.select(F.col("node").alias(side), F.col("packed").alias(f"packed_{side}")), side)
-    pairs = pairs.where(estimated_similarity("packed_a", "packed_b") >= percent / 100 - _ESTIMATE_MARGIN).select("a", "b")
+        pairs = pairs.join(_described(candidates, side), side)
+    pairs = pairs.where(_may_link("_a", "_b", percent)).select("a", "b")
     for side in "ab":
         pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")), side)
     common = F.size(F.array_intersect("set_a", "set_b"))
@@ -133,20 +144,28 @@ def _grouped(docs: DataFrame, id: str, text: str, percent: int) -> DataFrame:
     )
     banded = nodes.select("node", F.explode("bands").alias("band"))
     crowds = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    shared = materialize(banded.join(crowds, "band"), "near_duplicates")
-    # A text that many others were made from shares bands with most of them: the best hub.
-    central = shared.groupBy("node").agg(F.sum("n").alias("degree")).select("node", F.struct("degree", "node").alias("rank"))
-    ranked = shared.join(central, "node")
-    hubs = ranked.groupBy("band").agg(F.max("rank").alias("hub"))
-    nearest = ranked.join(hubs, "band").groupBy("node").agg(F.max("hub").alias("hub")).select(F.col("node").alias("a"), F.col("hub.node").alias("b"))
+    crowded = materialize(banded.join(crowds, "band"), "near_duplicates")
 
     # One document per candidate node is enough to build its set.
-    wanted = shared.select("node").distinct().join(nodes, "node").select(F.col("first_id").alias("of")).distinct()
+    wanted = crowded.select("node").distinct().join(nodes, "node").select(F.col("first_id").alias("of")).distinct()
     texts = rows.join(wanted, F.col("id").eqNullSafe(F.col("of")), "left_semi")
     hashed = texts.select("text").mapInArrow(_hash_sets, "node long, shingles array<long>")
     sets = materialize(hashed.dropDuplicates(["node"]), "near_duplicates")
+    # A shingle that no other candidate has is in no intersection. Edited copies of one text
+    # share most bands, yet many have too much of their own to be linked with anything.
+    owners = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"))
+    alone = owners.where("n = 1").groupBy("node").agg(F.count("*").alias("alone"))
+    known = nodes.join(sets.select("node"), "node").join(alone, "node", "left").withColumn("known", F.col("size") - F.coalesce("alone", F.lit(0)))
+    candidates = materialize(known.where(F.col("known") * 100 >= F.col("size") * percent).select("node", "size", "known", "packed"), "near_duplicates")
+    shared = materialize(crowded.join(candidates, "node", "left_semi"), "near_duplicates")
+
+    # A text that many others were made from shares bands with most of them: the best hub.
+    central = shared.groupBy("node").agg(F.sum("n").alias("degree")).select("node", F.struct("degree", "node").alias("rank"))
+    ranked = shared.join(central, "node")
+    hubs = ranked.groupBy("band").agg(F.max("rank").alias("hub"))
+    nearest = ranked.join(hubs, "band").groupBy("node").agg(F.max("hub").alias("hub")).select(F.col("node").alias("a"), F.col("hub.node").alias("b"))
 
-    links = materialize(_confirmed(nearest.where("a <> b"), nodes, sets, percent), "near_duplicates")
+    links = materialize(_confirmed(nearest.where("a <> b"), candidates, sets, percent), "near_duplicates")
     for step in range(_HUB_ROUNDS + 1):
         labels = connected_components(links)
         labelled = shared.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node")).select("band", "node", "label")
@@ -156,14 +175,11 @@ def _grouped(docs: DataFrame, id: str, text: str, percent: int) -> DataFrame:
             drawn = open_rows.groupBy("band").agg(F.min_by(F.struct("node", "label"), F.xxhash64("node", F.lit(step))).alias("hub"))
             pairs = open_rows.join(drawn, "band").where("label <> hub.label").select(F.col("node").alias("a"), F.col("hub.node").alias("b"))
         else:
-            open_rows = materialize(labelled.join(apart, "band").join(nodes.select("node", "size", "packed"), "node"), "near_duplicates")
-            others = open_rows.select("band", F.col("node").alias("b"), F.col("label").alias("other"), F.col("size").alias("size_b"), F.col("packed").alias("packed_b"))
-            # Sets whose sizes differ too much can't be similar enough.
-            sized = F.least("size", "size_b") * 100 >= F.greatest("size", "size_b") * percent
-            similar = sized & (estimated_similarity("packed", "packed_b") >= percent / 100 - _ESTIMATE_MARGIN)
+            open_rows = materialize(labelled.join(apart, "band").join(candidates, "node"), "near_duplicates")
+            others = open_rows.select("band", F.col("node").alias("b"), F.col("label").alias("other"), *[F.col(c).alias(f"{c}_b") for c in ("size", "known", "packed")])
             ones = open_rows.where("label <> low").withColumnRenamed("band", "own")
-            pairs = ones.join(others, (F.col("own") == F.col("band")) & (F.col("other") < F.col("label")) & similar).select(F.col("node").alias("a"), "b")
-        links = materialize(links.union(_confirmed(pairs.distinct(), nodes, sets, percent)), "near_duplicates")
+            pairs = ones.join(others, (F.col("own") == F.col("band")) & (F.col("other") < F.col("label")) & _may_link("", "_b", percent)).select(F.col("node").alias("a"), "b")
+        links = materialize(links.union(_confirmed(pairs.distinct(), candidates, sets, percent)), "near_duplicates")
 
     grouped = nodes.join(connected_components(links), "node", "left").select("node", "first_id", F.coalesce("component", "node").alias("component"))
     least = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))

@@ -48,6 +48,11 @@ def collection():
         for _ in range(3):
             near[rng.randrange(150)] = f"y{rng.random()}"
         rows.append((2000 + j, " ".join(near)))
+    for j in range(80):  # on both sides of the least similarity, in part by edits that others share
+        near = list(group)
+        for _ in range(rng.randrange(9)):
+            near[rng.randrange(150)] = rng.choice([f"z{rng.random()}", "shared"])
+        rows.append((3000 + j, " ".join(near[rng.randrange(20) :])))
     return rows
 
 
