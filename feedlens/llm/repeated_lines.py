@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedlens.session import materialize
+
 MIN_WORDS = 25
 
 
@@ -19,14 +21,32 @@ def _reach(words: Column, at: Column, step: int, least: int) -> Column:
     words; null if the text ends before. An empty line counts as one word, so at most
     ``least`` lines are looked at."""
     start = at + 1 if step == 1 else F.greatest(at - least + 2, F.lit(1))
-    near = F.slice(words, start, F.when(F.lit(step == 1), F.lit(least)).otherwise(at - start + 2))
-    near = near if step == 1 else F.reverse(near)
-    run = F.aggregate(
-        near,
+    near = F.slice(words, start, F.lit(least) if step == 1 else at - start + 2)
+    return F.aggregate(
+        near if step == 1 else F.reverse(near),
         F.struct(F.lit(0).alias("words"), F.lit(0).alias("lines")),
         lambda run, w: F.when(run["words"] >= least, run).otherwise(F.struct((run["words"] + w).alias("words"), (run["lines"] + 1).alias("lines"))),
+        lambda run: F.when(run["words"] >= least, run["lines"]),
     )
-    return F.when(run["words"] >= least, run["lines"])
+
+
+def _stretches(docs: DataFrame, id: str, text: str, min_words: int) -> DataFrame:
+    """Stretches of neighbouring lines that all occur again somewhere: ``first_line``, the
+    hashes of the ``lines`` and their ``words``. No repeated run reaches beyond one."""
+    # The key is made before the lines are told apart, so that a text is hashed once, not per line.
+    rows = docs.select(F.col(id).alias("id"), F.xxhash64(id, text).alias("key"), F.split(text, "\n").alias("lines"))
+    # The plain posexplode would have Spark split every text twice more, to filter out nulls.
+    lines = rows.select("id", "key", F.posexplode_outer("lines").alias("at", "line")).where("at IS NOT NULL")
+    # No more words are told apart than a run needs.
+    words = F.greatest(F.lit(1), F.size(F.split(F.trim("line"), r"\s+", min_words)))
+    lines = materialize(lines.select("id", "key", "at", F.xxhash64("line").alias("line"), words.alias("words")), "repeated_lines")
+    place = F.struct("key", "at")
+    again = lines.groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").select("line")
+    # Neighbours keep the same distance between line number and rank.
+    rank = F.dense_rank().over(Window.partitionBy("id", "key").orderBy("at"))
+    shared = lines.join(again, "line").withColumn("stretch", F.col("at") - rank)
+    found = shared.groupBy("id", "key", "stretch").agg(F.sort_array(F.collect_set(F.struct("at", "line", "words"))).alias("found"), F.sum("words").alias("total"))
+    return found.where(F.col("total") >= min_words).select("id", "key", F.col("found")[0]["at"].alias("first_line"), F.col("found.line").alias("lines"), F.col("found.words").alias("words"))
 
 
 def repeated_runs(docs: DataFrame, id: str, text: str, min_words: int = MIN_WORDS) -> DataFrame:
@@ -38,11 +58,9 @@ def repeated_runs(docs: DataFrame, id: str, text: str, min_words: int = MIN_WORD
     of fixed size: its two overlapping halves of 2**k lines and its length.
     """
     levels = min_words.bit_length()
-    rows = docs.select(F.col(id).alias("id"), F.xxhash64(id, text).alias("key"), F.split(text, "\n").alias("lines"))
-    rows = rows.withColumn("words", F.transform("lines", lambda line: F.greatest(F.lit(1), F.size(F.split(F.trim(line), r"\s+")))))
     # Prefix doubling: sorted by these names, the line suffixes that share a run of 2**level
     # lines form one interval, as in a suffix array.
-    rows = rows.withColumn("run_0", F.transform("lines", lambda line: F.xxhash64(line)))
+    rows = _stretches(docs, id, text, min_words).withColumnRenamed("lines", "run_0")
     for level in range(1, levels):
         rows = rows.withColumn(f"run_{level}", _doubled(f"run_{level - 1}", 1 << (level - 1)))
     rows = rows.withColumn("names", F.array(*(f"run_{k}" for k in range(levels))))
@@ -51,22 +69,21 @@ def repeated_runs(docs: DataFrame, id: str, text: str, min_words: int = MIN_WORD
         level = F.floor(F.log2(length)).cast("int")
         halves = F.get(F.col("names"), level)
         last = start + length - F.call_function("shiftleft", F.lit(1), level)
-        return F.struct(start.alias("start"), length.alias("length"), F.get(halves, start).alias("head"), F.get(halves, last).alias("tail"))
+        return F.struct((F.col("first_line") + start).alias("start"), length.alias("length"), F.get(halves, start).alias("head"), F.get(halves, last).alias("tail"))
 
-    every = F.sequence(F.lit(0), F.size("lines") - 1)
-    forward = F.transform(every, lambda k: F.struct(k.alias("at"), _reach(F.col("words"), k, 1, min_words).alias("n")))
-    backward = F.transform(every, lambda k: F.struct(k.alias("at"), _reach(F.col("words"), k, -1, min_words).alias("n")))
+    # A line that is long enough is a run by itself, in either direction.
+    forward = F.transform("words", lambda w, k: F.struct(k.alias("start"), F.when(w >= min_words, 1).otherwise(_reach(F.col("words"), k, 1, min_words)).alias("n")))
+    backward = F.transform("words", lambda w, k: F.struct(k.alias("end"), F.when(w < min_words, _reach(F.col("words"), k, -1, min_words)).alias("n")))
     rows = rows.withColumn("forward", F.filter(forward, lambda r: r["n"].isNotNull())).withColumn("backward", F.filter(backward, lambda r: r["n"].isNotNull()))
-    runs = F.array_distinct(
-        F.concat(F.transform("forward", lambda r: run(r["at"], r["n"])), F.transform("backward", lambda r: run(r["at"] - r["n"] + 1, r["n"])))
-    )
-    runs = rows.select("id", "key", F.explode(runs).alias("run")).select("id", "key", "run.*")
+    runs = F.concat(F.transform("forward", lambda r: run(r["start"], r["n"])), F.transform("backward", lambda r: run(r["end"] - r["n"] + 1, r["n"])))
+    runs = materialize(rows.select("id", "key", F.explode(runs).alias("run")).select("id", "key", "run.*"), "repeated_lines")
     name = ["length", "head", "tail"]
     place = F.struct("id", "key", "start")
     first = runs.groupBy(*name).agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").drop("last")
     later = runs.join(first, name).where(place > F.col("first"))
     covered = later.select("key", F.explode(F.sequence(F.col("start"), F.col("start") + F.col("length") - 1)).alias("line"))
-    return covered.groupBy("key").agg(F.sort_array(F.collect_set("line")).alias("lines"))
+    # Written, so that Spark knows its size when it plans the join with the texts.
+    return materialize(covered.groupBy("key").agg(F.sort_array(F.collect_set("line")).alias("lines")), "repeated_lines")
 
 
 def drop_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
