@@ -17,7 +17,10 @@ SHINGLE_WORDS = 5
 BANDS, ROWS = 40, 5  # a pair of similarity 0.75 shares no band with probability 2e-5
 _MINIMA = BANDS * ROWS
 _WORDS64 = 4  # longs that hold one bit of every minimum
-_ESTIMATE_MARGIN = 0.15  # four standard errors of the estimate
+# Four standard errors of the estimate, even where unequal minima never agree by chance: that
+# depends on few shingles, as the low bits of a minimum follow from those of its shingle.
+_ESTIMATE_MARGIN = 0.25
+_ESTIMATE_FROM = 64  # smaller sets are compared in full at once, which is cheap
 _HUB_ROUNDS = 1
 
 _rng = np.random.default_rng(977)
@@ -108,9 +111,10 @@ def estimated_similarity(a: str, b: str) -> Column:
 
 def _may_link(a: str, b: str, percent: int) -> Column:
     """Whether two candidates can be similar enough. They have at most the lesser number of
-    known shingles in common, which is a strict bound; the estimate rules out the rest."""
+    known shingles in common, which is a strict bound; the estimate rules out more large sets."""
     bound = F.least(f"known{a}", f"known{b}") * (100 + percent) >= (F.col(f"size{a}") + F.col(f"size{b}")) * percent
-    return bound & (estimated_similarity(f"packed{a}", f"packed{b}") >= percent / 100 - _ESTIMATE_MARGIN)
+    small = F.least(f"size{a}", f"size{b}") < _ESTIMATE_FROM
+    return bound & (small | (estimated_similarity(f"packed{a}", f"packed{b}") >= percent / 100 - _ESTIMATE_MARGIN))
 
 
 def _described(candidates: DataFrame, side: str) -> DataFrame:

@@ -64,6 +64,15 @@ def test_groups_equal_brute_force(make_docs):
     assert all(r.kept == (i == r.component_id) for i, r in got.items())
 
 
+def test_short_texts_at_the_least_similarity_are_all_linked(make_docs):
+    rows = []
+    for k in range(0, 6000, 2):  # made-up texts; 3 of each pair's 4 shingles are in common
+        text = [f"s{k}-{j}" for j in range(8)]
+        rows += [(k, " ".join(text)), (k + 1, " ".join(text[:7]))]
+    got = near_duplicates(make_docs(rows)).select("doc_id", "component_id").collect()
+    assert [r.doc_id for r in got if r.component_id != r.doc_id // 2 * 2] == []
+
+
 def test_repeated_rows_null_ids_and_one_id_with_two_texts(make_docs):
     a, b = " ".join(f"a{k}" for k in range(20)), " ".join(f"b{k}" for k in range(20))
     rows = near_duplicates(make_docs([(1, a), (1, a), (1, b), (2, b), (None, a), (None, "alone here")])).collect()
