@@ -1,4 +1,4 @@
-"""An interpolated modified Kneser-Ney bigram model, counted and applied by Spark."""
+"""An interpolated modified Kneser-Ney trigram model, counted and applied by Spark."""
 
 from __future__ import annotations
 
@@ -20,10 +20,12 @@ from feedlens.session import job_folder
 END, BEGIN = np.uint64(0x1F0E3DAD99908345), np.uint64(0x2545F4914F6CDD1D)
 PIECE_BYTES = 1 << 23
 _ODD = np.uint64(0xD6E8FEB86659FD93)
-# What is kept of a word: how often it occurs, after how many different words, and how many
-# different words follow it once, twice and more often.
-WORD = np.dtype([("count", "u8"), ("before", "u4"), ("once", "u4"), ("twice", "u4"), ("more", "u4")])
-_PAIRS = "part int, first binary, second binary, n binary"
+# What is kept of a word: how often it occurs, after how many different words, the sum of its
+# pairs' counts, and how many different words follow it with a count of one, two and more. A
+# pair's count is the number of different words before it, or how often it begins a text.
+WORD = np.dtype([("count", "u8"), ("before", "u4"), ("after", "u8"), ("once", "u4"), ("twice", "u4"), ("more", "u4")])
+_SPREAD = 8  # parts that the triples around one middle word are dealt to
+_TRIPLES = "part int, words binary, places binary, n binary"
 _WORDS = "part int, word binary, facts binary"
 _TOTALS = "kind int, part int, n1 long, n2 long, n3 long, n4 long, items long, tokens long"
 
@@ -41,6 +43,14 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return token, before, begins
 
 
+def _earlier(before: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """The hash of the token two before each; the first two tokens of a row have none."""
+    earlier = np.empty_like(before)
+    earlier[1:] = before[:-1]
+    earlier[begins[:-1]] = BEGIN
+    return earlier
+
+
 def _split(part: np.ndarray, parts: int) -> list[np.ndarray]:
     order = np.argsort(part, kind="stable")
     return np.split(order, np.searchsorted(part[order], np.arange(1, parts)))
@@ -61,6 +71,11 @@ def _save(path: str, array: np.ndarray) -> None:
     os.replace(own, path)
 
 
+def _narrow(counts: np.ndarray) -> np.ndarray:
+    """The same counts in the smallest type that holds them all."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+
+
 def _totals(kind: int, part: int, counts: np.ndarray, n: int) -> pa.Table:
     few = [int((counts == k).sum()) for k in (1, 2, 3, 4)]
     return pa.table({c: pa.array([v], pa.int32() if k < 2 else pa.int64()) for k, (c, v) in enumerate(zip(("kind", "part", "n1", "n2", "n3", "n4", "items", "tokens"), (kind, part, *few, len(counts), n)))})
@@ -81,29 +96,31 @@ class LanguageModel:
     """Sorted hash arrays in files of a folder that all workers see, and a few totals.
 
     Workers map the files into memory, so they share one copy and read only what they look
-    up. Each part of the pairs and of the words is a file of its own.
+    up. Each part of the triples, of their contexts (the first two words), of the pairs and of
+    the words is a file of its own.
     """
 
     folder: str
-    pair_parts: int
+    triple_parts: int
     word_parts: int
     train_tokens: int
     vocabulary: int
     pairs: int
+    triple_discounts: np.ndarray
     pair_discounts: np.ndarray
     word_discounts: np.ndarray
     spare: float  # share of the lower order that is left for words never seen
 
     @cached_property
     def files(self) -> dict[str, np.ndarray]:
-        names = [f"{kind}-{k}" for kind, parts in (("pair", self.pair_parts), ("word", self.word_parts)) for k in range(parts)]
+        names = [f"{kind}-{k}" for kind, parts in (*((x, self.triple_parts) for x in ("triple", "context", "pair")), ("word", self.word_parts)) for k in range(parts)]
         return {f"{n}.{x}": np.load(f"{self.folder}/{n}.{x}.npy", mmap_mode="r") for n in names for x in ("key", "value") if os.path.exists(f"{self.folder}/{n}.{x}.npy")}
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k != "files"}
 
     def _look_up(self, kind: str, parts: int, part: np.ndarray, keys: np.ndarray, empty: np.ndarray) -> np.ndarray:
-        found = np.zeros(len(keys), empty.dtype)
+        found = np.zeros((len(keys), *empty.shape[1:]), empty.dtype)
         for k, places in enumerate(_split(part, parts)):
             known = self.files.get(f"{kind}-{k}.key")
             if known is None or not len(places) or not len(known):
@@ -120,29 +137,43 @@ class LanguageModel:
         words, back = np.unique(np.concatenate([token, before]), return_inverse=True)
         facts = self._look_up("word", self.word_parts, (words % np.uint64(self.word_parts)).astype(np.int64), words, np.zeros(0, WORD))
         own, context = facts[back[: len(token)]], facts[back[len(token) :]]
+        earlier, part = _earlier(before, begins), _part(before, token, self.triple_parts)
         pairs, at, again = np.unique(mix(before * _ODD + token), return_index=True, return_inverse=True)
-        seen = self._look_up("pair", self.pair_parts, _pair_part(before[at], token[at], self.pair_parts), pairs, np.zeros(0, np.uint32))[again]
+        seen = self._look_up("pair", self.triple_parts, part[at], pairs, np.zeros(0, np.uint32))[again]
+        two = mix(earlier * _ODD + before)
+        triples, at, again = np.unique(mix(two * _ODD + token), return_index=True, return_inverse=True)
+        seen_triple = self._look_up("triple", self.triple_parts, part[at], triples, np.zeros(0, np.uint32))[again]
+        two, at, again = np.unique(two, return_index=True, return_inverse=True)
+        first = part[at] // _SPREAD * _SPREAD
+        follow = sum(self._look_up("context", self.triple_parts, first + k, two, np.zeros((0, 4), np.int64)) for k in range(_SPREAD))[again]
         lower = (own["before"] - self.word_discounts[np.minimum(own["before"], 3)]) / max(1, self.pairs) + self.spare / (self.vocabulary + 1)
-        total = np.maximum(1, context["count"].astype(np.float64))
-        cut = self.pair_discounts
-        rest = np.where(context["count"] > 0, (cut[1] * context["once"] + cut[2] * context["twice"] + cut[3] * context["more"]) / total, 1.0)
-        chance = (seen - cut[np.minimum(seen, 3)]) / total + rest * lower
+        after = np.stack([context[name].astype(np.int64) for name in ("after", "once", "twice", "more")], axis=1)
+        chance = _interpolated(seen_triple, follow, self.triple_discounts, _interpolated(seen, after, self.pair_discounts, lower))
         plain = (own["count"].astype(np.float64) + 1) / (self.train_tokens + self.vocabulary + 1)
         starts = begins[:-1]
         add = lambda values: np.add.reduceat(values, starts) if len(starts) else np.zeros(0)
         return {"n_tokens": np.diff(begins), "n_known": add((own["count"] > 0).astype(np.int64)), "base_score": add(np.log10(plain)), "score": add(np.log10(chance))}
 
 
-def _pair_part(first: np.ndarray, second: np.ndarray, parts: int) -> np.ndarray:
-    """Pairs go by their first word, and those of each first word to eight parts."""
-    return ((mix(first) + (second >> np.uint64(61)) * _ODD) % np.uint64(parts)).astype(np.int64)
+def _interpolated(seen: np.ndarray, context: np.ndarray, cut: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Discounted shares of what follows a context, and the lower order for the rest. A
+    context is its total and how many words follow it with a count of one, two and more."""
+    total = np.maximum(1, context[:, 0])
+    rest = np.where(context[:, 0] > 0, context[:, 1:] @ cut[1:] / total, 1.0)
+    return (seen - cut[np.minimum(seen, 3)]) / total + rest * lower
+
+
+def _part(middle: np.ndarray, last: np.ndarray, parts: int) -> np.ndarray:
+    """Triples go by their middle word, and those of each to eight parts by their last, so
+    all triples that end in one pair are in one part."""
+    return (mix(middle) % np.uint64(parts // _SPREAD) * np.uint64(_SPREAD) + (last >> np.uint64(61))).astype(np.int64)
 
 
 def train(docs: DataFrame, text: str = "text") -> LanguageModel:
-    """Count every pair of neighbouring tokens in the documents and write the model.
+    """Count every three neighbouring tokens in the documents and write the model.
 
-    Nulls count as empty texts. Pairs are summed within each task first, so a frequent pair
-    is sent once per piece of text. The files are written below ``spark.checkpoint.dir``,
+    Nulls count as empty texts. Triples are summed within each task first, so a frequent one
+    is sent once per piece of text, as places in a list of the piece's words. The files are written below ``spark.checkpoint.dir``,
     which must be a path that workers can open; nothing but totals reaches the driver.
     """
     spark = docs.sparkSession
@@ -151,36 +182,59 @@ def train(docs: DataFrame, text: str = "text") -> LanguageModel:
         raise ValueError("spark.checkpoint.dir must be a mounted path for the workers to map the model's files")
     folder = place.path
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    pair_parts, word_parts = int(size // (4 * PIECE_BYTES)) + 8, int(size // (16 * PIECE_BYTES)) + 4
+    triple_parts, word_parts = _SPREAD * (int(size // (16 * PIECE_BYTES)) + 1), int(size // (16 * PIECE_BYTES)) + 4
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, size=PIECE_BYTES):
-            token, before, _ = tokens(piece.column("text"))
-            _, at, n = np.unique(mix(before * _ODD + token), return_index=True, return_counts=True)
+            token, before, begins = tokens(piece.column("text"))
+            earlier = _earlier(before, begins)
+            _, at, n = np.unique(mix(mix(earlier * _ODD + before) * _ODD + token), return_index=True, return_counts=True)
             at, n = at[order := np.argsort(before[at], kind="stable")], n[order].astype(np.uint32)
-            parts = [(k, p) for k, p in enumerate(_split(_pair_part(before[at], token[at], pair_parts), pair_parts)) if len(p)]
-            data = [[before[at[p]].tobytes() for _, p in parts], [token[at[p]].tobytes() for _, p in parts], [n[p].tobytes() for _, p in parts]]
-            yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in parts], pa.int32()), *(pa.array(x, pa.binary()) for x in data)], ["part", "first", "second", "n"])
-
-    def merge_pairs(key: tuple, table: pa.Table) -> pa.Table:
-        join = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-        first, second, n = join("first", np.uint64), join("second", np.uint64), join("n", np.uint32)
-        keys = mix(first * _ODD + second)
+            data = []
+            for k, p in enumerate(_split(_part(before[at], token[at], triple_parts), triple_parts)):
+                if len(p):
+                    words, places = np.unique(np.concatenate([x[at[p]] for x in (earlier, before, token)]), return_inverse=True)
+                    data.append((k, words.tobytes(), _narrow(places).tobytes(), n[p].tobytes()))
+            columns = list(zip(*data)) or [()] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(x, pa.binary()) for x in columns[1:])], ["part", "words", "places", "n"])
+
+    def merge_triples(key: tuple, table: pa.Table) -> pa.Table:
+        part, sent = key[0].as_py(), []
+        for words, places, n in zip(*(table.column(c).to_pylist() for c in ("words", "places", "n"))):
+            places = np.frombuffer(places, f"u{len(places) // (3 * len(n) // 4)}")
+            sent.append(np.frombuffer(words, np.uint64)[places].reshape(3, -1))
+        earlier, first, second = np.concatenate(sent, axis=1)
+        n = np.frombuffer(b"".join(table.column("n").to_pylist()), np.uint32)
+
+        def save(kind: str, keys: np.ndarray, values: np.ndarray) -> None:
+            _save(f"{folder}/{kind}-{part}.key.npy", keys)
+            _save(f"{folder}/{kind}-{part}.value.npy", _narrow(values))
+
+        keys = mix(mix(earlier * _ODD + first) * _ODD + second)
         _, at = np.unique(keys, return_index=True)
         keys, n = _sums(keys, n)
-        _save(f"{folder}/pair-{key[0].as_py()}.key.npy", keys)
-        _save(f"{folder}/pair-{key[0].as_py()}.value.npy", n)
+        earlier, first, second = earlier[at], first[at], second[at]
+        inner = first != BEGIN  # a text's first word has only its begin as context
+        triples = n[inner]
+        save("triple", keys[inner], triples)
+        two, back = np.unique(mix(earlier[inner] * _ODD + first[inner]), return_inverse=True)
+        weights = (triples, triples == 1, triples == 2, triples > 2)
+        save("context", two, np.stack([np.bincount(back, w, len(two)).astype(np.int64) for w in weights], axis=1))
+
+        pairs = mix(first * _ODD + second)
+        _, at = np.unique(pairs, return_index=True)
+        _, often = _sums(pairs, n.astype(np.int64))
+        pairs, n = _sums(pairs, np.where(inner, 1, n).astype(np.int64))
+        save("pair", pairs, n)
         words, back = np.unique(np.concatenate([first[at], second[at]]), return_inverse=True)
         left, right = back[: len(at)], back[len(at) :]
         facts = np.zeros(len(words), WORD)
-        facts["count"], facts["before"] = np.bincount(right, n, len(words)), np.bincount(right, minlength=len(words))
+        facts["count"], facts["before"] = np.bincount(right, often, len(words)), np.bincount(right, minlength=len(words))
+        facts["after"] = np.bincount(left, n, len(words))
         for name, own in (("once", n == 1), ("twice", n == 2), ("more", n > 2)):
             facts[name] = np.bincount(left[own], minlength=len(words))
-        begin = np.searchsorted(words, BEGIN)
-        if begin < len(words) and words[begin] == BEGIN:
-            facts["count"][begin] = n[left == begin].sum()
         parts = [(k, p) for k, p in enumerate(_split((words % np.uint64(word_parts)).astype(np.int64), word_parts)) if len(p)]
-        totals = _totals(0, key[0].as_py(), n, int(n.sum()))
+        totals = pa.concat_tables([_totals(0, part, n, int(n.sum())), _totals(2, part, triples, int(triples.sum()))])
         sent = pa.table({"part": pa.array([k for k, _ in parts], pa.int32()), "word": [words[p].tobytes() for _, p in parts], "facts": [facts[p].tobytes() for _, p in parts]})
         return pa.concat_tables([sent, totals.drop(["part"])], promote_options="default").select(["part", "word", "facts", *totals.drop(["part"]).column_names])
 
@@ -198,9 +252,9 @@ def train(docs: DataFrame, text: str = "text") -> LanguageModel:
         return _totals(1, key[0].as_py(), real["before"], int(real["count"].sum()))
 
     os.makedirs(folder, exist_ok=True)
-    counted = docs.select(F.col(text).alias("text")).mapInArrow(count, _PAIRS)
-    merged = counted.groupBy("part").applyInArrow(merge_pairs, f"{_WORDS}, kind int, n1 long, n2 long, n3 long, n4 long, items long, tokens long").persist()
-    of_pairs = merged.where("kind = 0").select(*(F.sum(c).alias(c) for c in ("n1", "n2", "n3", "n4", "items"))).first()
+    counted = docs.select(F.col(text).alias("text")).mapInArrow(count, _TRIPLES)
+    merged = counted.groupBy("part").applyInArrow(merge_triples, f"{_WORDS}, kind int, n1 long, n2 long, n3 long, n4 long, items long, tokens long").persist()
+    of_pairs, of_triples = (merged.where(f"kind = {kind}").select(*(F.sum(c).alias(c) for c in ("n1", "n2", "n3", "n4", "items"))).first() for kind in (0, 2))
     of_words = merged.where("kind IS NULL").select("part", "word", "facts").groupBy("part").applyInArrow(merge_words, _TOTALS)
     of_words = of_words.select(*(F.sum(c).alias(c) for c in ("n1", "n2", "n3", "n4", "items", "tokens"))).first()
     merged.unpersist()
@@ -208,7 +262,7 @@ def train(docs: DataFrame, text: str = "text") -> LanguageModel:
     pairs, vocabulary, cut = of_pairs["items"] or 0, of_words["items"] or 0, discounts(*few(of_words))
     rare = few(of_words)
     taken = cut[1] * rare[0] + cut[2] * rare[1] + cut[3] * (vocabulary - rare[0] - rare[1])
-    return LanguageModel(folder, pair_parts, word_parts, of_words["tokens"] or 0, vocabulary, pairs, discounts(*few(of_pairs)), cut, taken / pairs if pairs else 1.0)
+    return LanguageModel(folder, triple_parts, word_parts, of_words["tokens"] or 0, vocabulary, pairs, discounts(*few(of_triples)), discounts(*few(of_pairs)), cut, taken / pairs if pairs else 1.0)
 
 
 def score(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

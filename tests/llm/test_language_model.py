@@ -17,26 +17,36 @@ def split(text):
 
 def plain_model(texts):
     """The same model from dictionaries."""
-    pairs = Counter(p for t in texts for p in zip(["<s>"] + split(t), split(t)))
-    count, before, context = Counter(), Counter(), Counter()
-    for (v, w), n in pairs.items():
+    triples = Counter(p for t in texts for p in zip(["<s>", "<s>"] + split(t), ["<s>"] + split(t), split(t)))
+    count, before, pairs, after, context = Counter(), Counter(), Counter(), Counter(), Counter()
+    for (u, v, w), n in triples.items():
         count[w] += n
+        pairs[v, w] += n if v == "<s>" else 1
+        context[u, v] += n if v != "<s>" else 0
+    for (v, w), n in pairs.items():
         before[w] += 1
-        context[v] += n
+        after[v] += n
+    triples = Counter({t: n for t, n in triples.items() if t[1] != "<s>"})
 
     def cut(values):
         n = [0] + [sum(x == k for x in values) for k in (1, 2, 3, 4)]
         y = n[1] / (n[1] + 2 * n[2])
-        return lambda c: 0 if not c else [0, 1 - 2 * y * n[2] / n[1], 2 - 3 * y * n[3] / n[2], 3 - 4 * y * n[4] / n[3]][min(c, 3)]
+        return lambda c: 0 if not c else [0, min(0.95, 1 - 2 * y * n[2] / n[1]), 2 - 3 * y * n[3] / n[2], 3 - 4 * y * n[4] / n[3]][min(c, 3)]
 
-    high, low = cut(pairs.values()), cut(before.values())
+    top, high, low = cut(triples.values()), cut(pairs.values()), cut(before.values())
     spare = sum(map(low, before.values())) / len(pairs)
 
-    def chance(v, w):
+    def pair_chance(v, w):
         lower = (before[w] - low(before[w])) / len(pairs) + spare / (len(count) + 1)
-        if not context[v]:
+        if not after[v]:
+            return lower
+        return (pairs[v, w] - high(pairs[v, w]) + sum(high(n) for (a, _), n in pairs.items() if a == v) * lower) / after[v]
+
+    def chance(u, v, w):
+        lower = pair_chance(v, w)
+        if not context[u, v]:
             return lower
-        return (pairs[v, w] - high(pairs[v, w]) + sum(high(n) for (a, _), n in pairs.items() if a == v) * lower) / context[v]
+        return (triples[u, v, w] - top(triples[u, v, w]) + sum(top(n) for (a, b, _), n in triples.items() if (a, b) == (u, v)) * lower) / context[u, v]
 
     return chance, count
 
@@ -53,10 +63,10 @@ def test_scores_equal_a_plain_model(make_docs):
     for k, text in enumerate(new):
         own = split(text)
         assert (got[k].n_tokens, got[k].n_known) == (len(own), sum(count[w] > 0 for w in own))
-        assert got[k].score == pytest.approx(sum(math.log10(chance(v, w)) for v, w in zip(["<s>"] + own, own)))
+        assert got[k].score == pytest.approx(sum(math.log10(chance(*t)) for t in zip(["<s>", "<s>"] + own, ["<s>"] + own, own)))
         assert got[k].base_score == pytest.approx(sum(math.log10((count[w] + 1) / (total + len(count) + 1)) for w in own))
-    spread = sum(chance("w1", w) for w in count) + chance("w1", "never seen")
-    assert spread == pytest.approx(1)
+    for u, v in (("w0", "w1"), ("never seen", "w1"), ("<s>", "<s>")):
+        assert sum(chance(u, v, w) for w in count) + chance(u, v, "never seen") == pytest.approx(1)
 
 
 def test_tokens_and_empty_training(make_docs):
