@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# A fingerprint is a vector of longs. The first LANES are sums of paragraph hashes modulo
-# 2**62. The rest are sums modulo 2 in LEVELS x WIDTH x 64 one-bit places: each word pair of
-# a paragraph adds 1 in one place of level 0, every 8th pair also in level 1, every 64th in
-# level 2 and so on, so that some level suits texts of any length.
+# A fingerprint is an array of longs. The first LANES are sums of paragraph hashes modulo
+# 2**62. The rest are counts in LEVELS x PLACES places, as a sorted list of those that aren't
+# zero: the place in the high bits, its count in the low ones. Each word pair of a paragraph
+# adds 1 in one place of level 0, every 8th distinct pair also in level 1, every 64th in
+# level 2 and so on. The last level suits the longest text that a string can hold.
 LANES = 4
-LEVELS, WIDTH = 4, 8
+LEVELS, PLACE_BITS, COUNT_BITS = 9, 12, 40
+_FULL = (1 << PLACE_BITS) // 10  # with more places taken, unrelated pairs meet too often
+_COUNT = (1 << COUNT_BITS) - 1
 _MODULUS = (1 << 62) - 1
-_PLACES = WIDTH * 64
 
 
 def _lane_sum(paragraphs: str, lane: int) -> Column:
@@ -22,18 +24,32 @@ def _lane_sum(paragraphs: str, lane: int) -> Column:
     return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, h: (total + h.bitwiseAND(F.lit(_MODULUS))).bitwiseAND(F.lit(_MODULUS)))
 
 
-def _bit(h: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int"))
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
-def _places(pairs: Column, word: int) -> Column:
-    """64 sums modulo 2; each hash names the place it adds to."""
+def _counted(places: Column) -> Column:
+    """Each distinct place with the number of times it occurs."""
 
-    def step(bits: Column, h: Column) -> Column:
-        here = F.shiftrightunsigned(h, 6).bitwiseAND(F.lit(WIDTH - 1)) == word
-        return F.when(here, bits.bitwiseXOR(_bit(h))).otherwise(bits)
+    def entries(ordered: Column) -> Column:
+        starts = F.filter(F.transform(ordered, lambda x, k: F.when(~x.eqNullSafe(F.get(ordered, k - 1)), k)), lambda k: k.isNotNull())
+        entry = lambda start, end: F.shiftleft(F.get(ordered, start), COUNT_BITS) + F.coalesce(end, F.size(ordered)) - start
+        return _with(starts, lambda at: F.zip_with(at, F.slice(at, 2, F.size(at)), lambda a, b: F.when(a.isNotNull(), entry(a, b))))
 
-    return F.aggregate(pairs, F.lit(0).cast("long"), step)
+    return _with(F.sort_array(places), entries)
+
+
+def _entries(fingerprint: Column) -> Column:
+    return F.slice(fingerprint, LANES + 1, F.size(fingerprint))
+
+
+def _place(entry: Column) -> Column:
+    return F.shiftright(entry, COUNT_BITS)
+
+
+def _count(entry: Column) -> Column:
+    return entry.bitwiseAND(F.lit(_COUNT))
 
 
 def with_fingerprint(docs: DataFrame, text: str, into: str) -> DataFrame:
@@ -52,52 +68,61 @@ def with_fingerprint(docs: DataFrame, text: str, into: str) -> DataFrame:
     found = found.withColumn(pairs, F.flatten(F.transform(paragraphs, neighbours)))
     for level in range(1, LEVELS):
         # The bits above those that name the place choose the level.
-        finer = F.filter(f"{into}_pairs_{level - 1}", lambda h: F.shiftrightunsigned(h, 9 + 3 * level).bitwiseAND(F.lit(7)) == 0)
+        finer = F.filter(f"{into}_pairs_{level - 1}", lambda h: F.shiftrightunsigned(h, PLACE_BITS + 3 * (level - 1)).bitwiseAND(F.lit(7)) == 0)
         found = found.withColumn(f"{into}_pairs_{level}", finer)
     lanes = [_lane_sum(paragraphs, lane) for lane in range(LANES)]
-    places = [_places(F.col(f"{into}_pairs_{level}"), word) for level in range(LEVELS) for word in range(WIDTH)]
-    found = found.withColumn(into, F.array(*lanes, *places))
+
+    def places(level: int) -> Column:
+        return F.transform(f"{into}_pairs_{level}", lambda h: h.bitwiseAND(F.lit((1 << PLACE_BITS) - 1)) + F.lit(level << PLACE_BITS).cast("long"))
+
+    found = found.withColumn(into, F.concat(F.array(*lanes), _counted(F.concat(*map(places, range(LEVELS))))))
     return found.drop(paragraphs, *(f"{into}_pairs_{level}" for level in range(LEVELS)))
 
 
 def add(fingerprint: Column, paragraphs: Column) -> Column:
     """The fingerprint after the paragraphs of another fingerprint have been inserted."""
-    return F.zip_with(
-        F.transform(fingerprint, lambda x, k: F.struct(x.alias("x"), k.alias("k"))),
-        paragraphs,
-        lambda a, b: F.when(a["k"] < LANES, (a["x"] + b).bitwiseAND(F.lit(_MODULUS))).otherwise(a["x"].bitwiseXOR(b)),
-    )
+    lanes = F.zip_with(F.slice(fingerprint, 1, LANES), F.slice(paragraphs, 1, LANES), lambda a, b: (a + b).bitwiseAND(F.lit(_MODULUS)))
 
+    def summed(both: Column) -> Column:
+        def entry(x: Column, k: Column) -> Column:
+            after = F.get(both, k + 1)
+            total = F.when(_place(x) == _place(after), _count(_count(x) + _count(after))).otherwise(_count(x))
+            return F.when(_place(x).eqNullSafe(_place(F.get(both, k - 1))), 0).otherwise(x - _count(x) + total)
 
-def remove(fingerprint: Column, paragraphs: Column) -> Column:
-    """The fingerprint after the paragraphs of another fingerprint have been deleted."""
-    negative = F.transform(paragraphs, lambda x, k: F.when(k < LANES, (F.lit(_MODULUS) - x + 1).bitwiseAND(F.lit(_MODULUS))).otherwise(x))
-    return add(fingerprint, negative)
+        return F.filter(F.transform(both, entry), lambda x: _count(x) > 0)
+
+    return F.concat(lanes, _with(F.sort_array(F.concat(_entries(fingerprint), _entries(paragraphs))), summed))
 
 
-def _ones(words: list[Column]) -> Column:
-    return reduce(lambda a, b: a + b, [F.bit_count(w) for w in words])
+def remove(fingerprint: Column, paragraphs: Column) -> Column:
+    """The fingerprint after the paragraphs of another fingerprint have been deleted."""
+    lanes = F.transform(F.slice(paragraphs, 1, LANES), lambda x: (F.lit(_MODULUS) - x + 1).bitwiseAND(F.lit(_MODULUS)))
+    counts = F.transform(_entries(paragraphs), lambda x: x - _count(x) + _count(F.lit(_COUNT) - _count(x) + 1))
+    return add(fingerprint, F.concat(lanes, counts))
 
 
 def likeness(a: Column, b: Column) -> Column:
     """How much two texts share, 0 to 1, estimated from their fingerprints alone.
 
-    The places where two vectors differ tell how many word pairs only one text has. The
-    first level that isn't too full for both texts is used. Equal fingerprints give 1.
+    It is the sum of the lesser counts of every place over the sum of the greater ones, so
+    repeated word pairs count as often as they occur. The first level that isn't too full
+    for both texts is used. Equal fingerprints give 1.
     """
 
-    def members(ones: Column) -> Column:
-        return -_PLACES / 2 * F.log(1 - F.least(ones, F.lit(_PLACES // 2 - 1)) / F.lit(_PLACES / 2))
-
-    answer = None
-    for level in reversed(range(LEVELS)):
-        at = range(LANES + level * WIDTH, LANES + (level + 1) * WIDTH)
-        own, other = _ones([a[k] for k in at]), _ones([b[k] for k in at])
-        apart = members(_ones([a[k].bitwiseXOR(b[k]) for k in at]))
-        both = members(own) + members(other)
-        value = F.greatest(F.lit(0.0), F.coalesce(F.try_divide(both - apart, both + apart), F.lit(0.0)))
-        answer = value if answer is None else F.when(F.greatest(own, other) <= _PLACES * 0.3, value).otherwise(answer)
-    return F.when(a == b, 1.0).otherwise(F.least(F.lit(1.0), answer))
+    def at(fingerprint: Column, level: Column | int) -> Column:
+        return F.filter(_entries(fingerprint), lambda x: F.shiftright(x, COUNT_BITS + PLACE_BITS) == level)
+
+    def shared(both: Column) -> Column:
+        # Of two entries for one place, the one with the lesser count comes first.
+        lesser = F.transform(both, lambda x, k: F.when(_place(x) == _place(F.get(both, k + 1)), _count(x)).otherwise(0))
+        total = lambda counts: F.aggregate(counts, F.lit(0).cast("long"), lambda s, n: s + n)
+        return _with(total(lesser), lambda least: F.try_divide(least, total(F.transform(both, _count)) - least))
+
+    level = F.lit(LEVELS - 1)
+    for k in reversed(range(LEVELS - 1)):
+        level = F.when(F.greatest(F.size(at(a, k)), F.size(at(b, k))) <= _FULL, k).otherwise(level)
+    value = _with(level, lambda k: _with(F.sort_array(F.concat(at(a, k), at(b, k))), shared))
+    return F.when(a == b, 1.0).otherwise(F.coalesce(value, F.lit(0.0)))
 
 
 def hexadecimal(fingerprint: Column) -> Column:

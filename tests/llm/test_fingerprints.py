@@ -31,6 +31,21 @@ def test_likeness_follows_the_shared_part_at_any_length(spark):
         assert abs(r.half - 1 / 3) < 0.2 and r.none < 0.2 and r.same == 1
 
 
+def test_likeness_of_a_million_words(spark):
+    docs = spark.range(0, 1500000, 500000, 1).selectExpr("id", "array_join(transform(sequence(id, id + 999999), x -> string(x)), ' ') AS text")
+    found = with_fingerprint(docs, "text", "f").select("id", "f").collect()
+    rows = spark.createDataFrame([tuple(r.f for r in sorted(found))], "a array<long>, b array<long>, c array<long>")
+    half, none = rows.select(likeness(F.col("a"), F.col("b")), likeness(F.col("a"), F.col("c"))).first()
+    assert abs(half - 1 / 3) < 0.2 and none < 0.2
+
+
+def test_likeness_counts_repeated_word_pairs(spark):
+    docs = spark.createDataFrame([("a b c " * 40 + "d e", "a b c " * 20 + "f g")], "a string, b string")
+    for name in "ab":
+        docs = with_fingerprint(docs, name, f"f{name}")
+    assert abs(docs.select(likeness(F.col("fa"), F.col("fb"))).first()[0] - 0.5) < 0.05
+
+
 def test_next_rows_across_ranges(make_docs):
     ids = [5, 9, 1, 7, 7, 1000, 12, None] + list(range(2000, 2300))
     got = with_next(make_docs([(i, f"t{i}") for i in ids]).select("doc_id", "text"), "doc_id", ["text"]).collect()
