@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -21,19 +20,22 @@ END_ID = 1
 MAX_TOKENS, MAX_SEGMENTS = 2048, 64
 POOL = 4000  # pieces that wait for a place at a time
 FULL_ENOUGH = 0.99
-_CACHED_WORDS = 1_000_000
+_REMEMBERED_BYTES = 48 << 20
+_ENTRY_BYTES = 200  # what a remembered word takes beside its ids
 
 
 class WordEncoder:
     """Token ids of texts, by a byte-level BPE tokenizer that encodes each word once.
 
     Byte-level tokens never span the place where white space follows a word, so texts are
-    cut there and the ids of each distinct piece are kept.
+    cut there and the ids of each distinct piece are kept, up to a limit in bytes.
     """
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each worker its core
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[int, bytes] = {}
+        self.size = 0
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
         if not len(data):
@@ -48,12 +50,13 @@ class WordEncoder:
         ends = np.append(starts[1:], len(data))
         words, at, back = np.unique(span_hashes(data, starts), return_index=True, return_inverse=True)
         words = words.tolist()
-        if len(self.known) > _CACHED_WORDS:
-            self.known.clear()
+        if self.size > _REMEMBERED_BYTES:
+            self.known, self.size = {}, 0
         new = [(word, k) for word, k in zip(words, at.tolist()) if word not in self.known]
         texts = [data[starts[k] : ends[k]].tobytes().decode() for _, k in new]
         for (word, _), found in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
             self.known[word] = array("I", found.ids).tobytes()
+            self.size += _ENTRY_BYTES + 4 * len(found.ids)
         pieces_ids = [self.known[word] for word in words]
         sizes = np.fromiter(map(len, pieces_ids), np.int64, len(words)) // 4
         begins = np.cumsum(sizes) - sizes
@@ -65,12 +68,6 @@ class WordEncoder:
         return [ids[a:b] for a, b in zip(cut[:-1], cut[1:])]
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> WordEncoder:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each worker its core
-    return WordEncoder(definition)
-
-
 def cuts(tokens: int, prompt: int, max_tokens: int, max_loss: int) -> Iterator[tuple[int, int]]:
     """Cut an example into pieces that each keep both limits; only what follows the first
     ``prompt`` tokens bears loss."""
@@ -140,7 +137,7 @@ def pack(
     limits = np.array([max_tokens, max_segments, max_loss], np.int64)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(definition.value)
+        encoder = WordEncoder(definition.value)
         sequence = TaskContext.get().partitionId() << 40
         waiting: list[tuple] = []
 

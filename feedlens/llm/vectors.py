@@ -46,10 +46,10 @@ def pieces(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = PI
             start = stop
 
 
-def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def text_bytes(column: pa.Array, kind: pa.DataType = pa.large_string()) -> tuple[np.ndarray, np.ndarray]:
     """The rows' UTF-8 bytes end to end, and where each row begins and the last ends.
-    A null counts as an empty text."""
-    array = pc.fill_null(column.cast(pa.large_string()), "")
+    A null counts as an empty text. ``kind`` may be large binary for bytes that are no text."""
+    array = pc.fill_null(column.cast(kind), "")
     if not len(array):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     offsets = np.frombuffer(array.buffers()[1], np.int64)[array.offset : array.offset + len(array) + 1]
