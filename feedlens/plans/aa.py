@@ -85,7 +85,7 @@ def replicate_samples_job(
     return drawn.select("replicate", "exp_group", "user_id", "ctr")
 
 
-def _checked_sizes(units: DataFrame, arms) -> dict:
+def checked_sizes(units: DataFrame, arms) -> dict:
     sizes = resample.arm_sizes(resample.tag_units(units, arms, "exp_group", None))
     for i, arm in enumerate(arms):
         if sizes.get((0, i), 0) == 0:
@@ -96,7 +96,7 @@ def _checked_sizes(units: DataFrame, arms) -> dict:
 def _aa_pvalues(spark, data_dir, n, replicates, seed):
     # The units are read by the size check, the numbering and the draws: written once.
     units = materialize(_units(spark, data_dir), "aa_units")
-    sizes = _checked_sizes(units, params.AA_ARMS)
+    sizes = checked_sizes(units, params.AA_ARMS)
     pv = resample.resampled_pvalues(units, "ctr", params.AA_ARMS, n, replicates, seed, sizes=sizes)
     sample_size = min(n, sizes[(0, 0)], sizes[(0, 1)])
     return pv.drop(resample.KEY), sample_size
@@ -261,7 +261,7 @@ def aa_power_job(
     """
     b = params.AA_ARMS[1]
     units = materialize(_units(spark, data_dir), "aa_units")
-    sizes = _checked_sizes(units, params.AA_ARMS)
+    sizes = checked_sizes(units, params.AA_ARMS)
     lifted = units.withColumn("ctr", F.when(F.col("exp_group") == b, F.col("ctr") + F.lit(float(lift))).otherwise(F.col("ctr")))
     pv = resample.resampled_pvalues(lifted, "ctr", params.AA_ARMS, n, replicates, seed, sizes=sizes)
     rate = ttest.rejection_rate(pv, alpha)

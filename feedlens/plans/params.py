@@ -22,6 +22,15 @@ OVERLAY_PERIODS = (
     ("before", dt.date(2024, 1, 5), dt.date(2024, 1, 12)),
     ("during", dt.date(2024, 1, 12), dt.date(2024, 1, 18)),
 )
+# The parts of the post period whose effects tell a short-lived campaign from a lasting one.
+CAMPAIGN_PHASES = (
+    ("during", dt.date(2024, 1, 12), dt.date(2024, 1, 18)),
+    ("after", dt.date(2024, 1, 19), dt.date(2024, 2, 1)),
+)
+# Pretended campaigns before the real one, with the real analysis' lengths of both periods.
+PLACEBO_SPAN = (dt.date(2023, 11, 27), dt.date(2024, 1, 11))
+PLACEBO_STARTS = tuple(dt.date(2023, 12, 11) + dt.timedelta(days=k) for k in range(12))
+PLACEBO_DAYS = (14, 21)
 # Metrics given a counterfactual model; likes is described but not modelled.
 MODELLED_METRICS = ("views", "new_posts", "ctr", "dau", "avg_views", "avg_likes")
 IMPACT_ALPHA = 0.05
