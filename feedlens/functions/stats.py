@@ -8,6 +8,7 @@ to reduced data (one row per test), never per event.
 
 from __future__ import annotations
 
+import math
 from statistics import NormalDist
 
 from pyspark.sql import Column
@@ -49,3 +50,29 @@ def normal_quantile(prob: float) -> float:
     if not 0.0 < prob < 1.0:
         raise ValueError(f"probability must lie strictly between 0 and 1, got {prob}")
     return NormalDist().inv_cdf(prob)
+
+
+def student_t_critical(alpha: float, dof: Column, steps: int = 60) -> Column:
+    """The t that Student's t exceeds in absolute value with probability ``alpha``.
+
+    Found by halving an interval: it lies between the normal quantile and that of one degree
+    of freedom. ``dof`` must be at least 1; NULL stays NULL.
+    """
+    low, high = normal_quantile(1 - alpha / 2), math.tan(math.pi * (1 - alpha) / 2)
+    start = F.struct(F.lit(low).alias("low"), F.lit(high).alias("high"), dof.cast("double").alias("dof"))
+
+    def halve(found: Column, _: Column) -> Column:
+        middle = (found["low"] + found["high"]) / 2
+        above = student_t_two_sided_p(middle, found["dof"]) > alpha
+        return F.struct(
+            F.when(above, middle).otherwise(found["low"]).alias("low"),
+            F.when(above, found["high"]).otherwise(middle).alias("high"),
+            found["dof"].alias("dof"),
+        )
+
+    return F.when(dof.isNotNull(), F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, halve)["low"])
+
+
+def chi_squared_upper_tail(chi2: Column) -> Column:
+    """Probability that a chi-squared variable with one degree of freedom is at least ``chi2``."""
+    return 2 * normal_upper_tail(F.sqrt(chi2))

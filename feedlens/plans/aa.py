@@ -175,11 +175,11 @@ def splitter_aa_check_job(
     )
 
 
-def _daily_units(spark: SparkSession, data_dir: str, arms) -> DataFrame:
+def _daily_units(spark: SparkSession, data_dir: str, arms, by=()) -> DataFrame:
     clean = cleaning.clean_actions(read_feed_actions(spark, data_dir))
     per_user = (
         clean.where(F.col("exp_group").isin(list(arms)))
-        .groupBy("day", "exp_group", "user_id")
+        .groupBy("day", *by, "exp_group", "user_id")
         .agg(
             F.count_if(F.col("action") == "like").alias("likes"),
             F.count_if(F.col("action") == "view").alias("views"),
@@ -194,6 +194,12 @@ def daily_aa_tests_job(spark: SparkSession, data_dir: str, arms=params.AA_ARMS)
     return ttest.welch_ttest(_daily_units(spark, data_dir, arms), "ctr", "exp_group", a, b, by=["day"])
 
 
+def daily_aa_tests_by_segment_job(spark: SparkSession, data_dir: str, arms=params.AA_ARMS, by=("os",)) -> DataFrame:
+    """The daily A/A test within each segment: a broken splitter shows in all of them."""
+    a, b = arms
+    return ttest.welch_ttest(_daily_units(spark, data_dir, arms, by), "ctr", "exp_group", a, b, by=["day", *by])
+
+
 def daily_aa_rejection_rate_job(
     spark: SparkSession, data_dir: str, alpha: float = params.AA_ALPHA
 ) -> DataFrame:
