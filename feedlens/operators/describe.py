@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import join_null_safe, ratio
+from feedlens.operators.distributions import exact_quantiles
 
 
 def arm_balance(units: DataFrame, arm: str = "exp_group", by: Sequence[str] = ()) -> DataFrame:
@@ -33,85 +34,6 @@ def _auto_bins(n: F.Column, lo: F.Column, hi: F.Column, q1: F.Column, q3: F.Colu
     return F.when(r == 0, F.lit(1)).otherwise(F.greatest(F.ceil(r / width), F.lit(1)).cast("int"))
 
 
-def exact_quantiles(
-    df: DataFrame,
-    value: str,
-    probs: Sequence[float],
-    by: Sequence[str] = (),
-    accuracy: int = 100_000,
-) -> DataFrame:
-    """Linearly interpolated quantiles (NumPy's default rule) per group, exactly, without
-    gathering a group's values in one place.
-
-    Approximate quantiles bracket each needed rank (their rank error is at most
-    ``n / accuracy``); only the distinct values inside the brackets are gathered, with
-    their counts, together with the number of values below each bracket. The exact
-    order statistics are then read off the cumulative counts. Output: ``by..., p, q``.
-    """
-    x = F.col(value).cast("double")
-    vals = df.select(*by, x.alias("_x")).where(F.col("_x").isNotNull() & ~F.isnan("_x"))
-    margin = 3.0 / accuracy
-    los = [max(0.0, p - margin) for p in probs]
-    his = [min(1.0, p + margin) for p in probs]
-    qs = F.array(*[F.lit(v) for v in los + his])
-    k = len(probs)
-    approx = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_x", qs, accuracy).alias("_a"))
-    # A group of fewer than 3 * accuracy values gathers all its distinct values (at most
-    # that many); in a larger group the margin spans more than two ranks on each side,
-    # so the bracket holds both neighbours of the interpolation position.
-    small = F.col("_n") < F.lit(3 * accuracy)
-    brackets = approx.select(
-        *by,
-        "_n",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(float(p)).alias("p"),
-                        F.when(small, F.lit(float("-inf"))).otherwise(F.col("_a")[i]).alias("_lo"),
-                        F.when(small, F.lit(float("inf"))).otherwise(F.col("_a")[k + i]).alias("_hi"),
-                    )
-                    for i, p in enumerate(probs)
-                ]
-            )
-        ),
-    )
-    if by:
-        joined = vals.join(brackets, list(by), "inner")
-    else:
-        # Without groups the brackets are a short list: one scalar subquery, exploded.
-        listed = brackets.agg(F.collect_list(F.struct("_n", "p", "_lo", "_hi")).alias("b")).scalar()
-        joined = vals.select("*", F.inline(listed))
-    below = joined.groupBy(*by, "p", "_n").agg(F.count_if(F.col("_x") < F.col("_lo")).alias("_below"))
-    inside = (
-        joined.where(F.col("_x").between(F.col("_lo"), F.col("_hi")))
-        .groupBy(*by, "p", "_x")
-        .agg(F.count(F.lit(1)).alias("_c"))
-        .groupBy(*by, "p")
-        .agg(F.sort_array(F.collect_list(F.struct("_x", "_c"))).alias("_vals"))
-    )
-    sel = below.join(inside, [*by, "p"], "left")
-    pos = F.col("p") * (F.col("_n") - 1)
-    k_lo = F.floor(pos) - F.col("_below")
-    k_hi = F.ceil(pos) - F.col("_below")
-    init = F.struct(F.lit(0).cast("long").alias("acc"), F.lit(None).cast("double").alias("lo"), F.lit(None).cast("double").alias("hi"))
-
-    def step(s, e):
-        acc = s["acc"] + e["_c"]
-        return F.struct(
-            acc.alias("acc"),
-            F.when(s["lo"].isNull() & (acc > k_lo), e["_x"]).otherwise(s["lo"]).alias("lo"),
-            F.when(s["hi"].isNull() & (acc > k_hi), e["_x"]).otherwise(s["hi"]).alias("hi"),
-        )
-
-    picked = sel.withColumn("_s", F.aggregate("_vals", init, step))
-    a, b = F.col("_s.lo"), F.col("_s.hi")
-    t = pos - F.floor(pos)
-    # NumPy's interpolation: a + (b - a) * t, computed from b's side when t >= 0.5.
-    q = F.when(t >= 0.5, b - (b - a) * (F.lit(1.0) - t)).otherwise(a + (b - a) * t)
-    return picked.select(*by, "p", F.when(F.col("_n") > 0, q).alias("q"))
-
-
 def histogram(
     df: DataFrame,
     value: str,
@@ -128,7 +50,7 @@ def histogram(
     there is one bin of width 1 centred on the value. NULL and NaN values are ignored.
 
     The edges need the count, minimum, maximum and exact quartiles (see
-    :func:`exact_quantiles`, which never gathers a whole group); the counts need one more
+    :func:`exact_quantiles`, which gathers no values); the counts need one more
     pass, with the edges joined as a one-row-per-group table.
     """
     vals = df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
@@ -144,7 +66,7 @@ def histogram(
         F.max(value).cast("double").alias("_hi"),
     )
     if edge_keys:
-        stats = stats.join(quart, edge_keys, "inner")
+        stats = join_null_safe(stats, quart, edge_keys, "inner")
     else:
         stats = stats.withColumn("_q", quart.select("_q").scalar())
     k = (

@@ -93,3 +93,9 @@ def test_a_null_histogram_group_is_counted(spark):
     rows = spark.createDataFrame([(None, 0.1), (None, 0.9), ("A", 0.2)], "country string, ctr double")
     bins = describe.histogram(rows, "ctr", by=("country",), bins=2).collect()
     assert {(r.country, r.bin): r.n for r in bins} == {(None, 0): 1, (None, 1): 1, ("A", 0): 1, ("A", 1): 0}
+
+
+def test_a_null_group_keeps_its_own_bins(spark):
+    rows = spark.createDataFrame([(None, 0.0), (None, 4.0), ("A", 1.0), ("A", 2.0)], "country string, ctr double")
+    bins = describe.histogram(rows, "ctr", by=("country",), shared=False).collect()
+    assert {r.country: (min(b.lower for b in bins if b.country == r.country), max(b.upper for b in bins if b.country == r.country)) for r in bins} == {None: (0.0, 4.0), "A": (1.0, 2.0)}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.columns import round_half_even
 from feedlens.functions.stats import student_t_two_sided_p
-from feedlens.operators import cleaning, describe, impact, metrics, ttest
+from feedlens.operators import cleaning, describe, distributions, impact, metrics, ttest
 from feedlens.sources import FEED_ACTIONS_SCHEMA
 
 
@@ -210,10 +210,9 @@ def test_exact_quantiles_match_numpy(spark):
     data = np.round(rng.beta(2, 5, size=3000), 3)
     df = spark.createDataFrame([(float(v), int(i % 2)) for i, v in enumerate(data)], "x double, g int")
     probs = (0.1, 0.25, 0.5, 0.75, 0.9)
-    got = {r["p"]: r["q"] for r in describe.exact_quantiles(df, "x", probs).collect()}
+    got = {r["p"]: r["q"] for r in distributions.exact_quantiles(df, "x", probs).collect()}
     assert [got[p] for p in probs] == list(np.quantile(data, probs))
-    # The bracketed path of large groups, forced with a coarse accuracy.
-    big = rng.normal(size=50_000)
-    bdf = spark.createDataFrame([(float(v),) for v in big], "x double")
-    got = {r["p"]: r["q"] for r in describe.exact_quantiles(bdf, "x", probs, accuracy=500).collect()}
-    assert [got[p] for p in probs] == list(np.quantile(big, probs))
+    groups = {None: data[:7], "one": data[7:8], "rest": data[8:]}
+    rows = [(g, float(v)) for g, own in groups.items() for v in own]
+    grouped = distributions.exact_quantiles(spark.createDataFrame(rows, "g string, x double").repartition(5), "x", probs, ["g"]).collect()
+    assert {(r["g"], r["p"]): r["q"] for r in grouped} == {(g, p): np.quantile(own, p) for g, own in groups.items() for p in probs}
