@@ -8,22 +8,14 @@ from pyspark.sql import functions as F
 from feedlens.session import materialize
 
 MIN_WORDS = 25
+_END = -(1 << 63)  # ranks before every line: the text has ended
 
 
-def _doubled(shorter: str, half: int) -> Column:
-    """Names of the runs of ``2 * half`` lines that start at each line, made of the names of
-    their two halves; null where the text ends before."""
-    return F.zip_with(shorter, F.slice(shorter, half + 1, F.size(shorter)), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
-
-
-def _reach(words: Column, at: Column, step: int, least: int) -> Column:
-    """Lines, from ``at`` forward (step 1) or backward (-1), until the run has ``least``
-    words; null if the text ends before. An empty line counts as one word, so at most
-    ``least`` lines are looked at."""
-    start = at + 1 if step == 1 else F.greatest(at - least + 2, F.lit(1))
-    near = F.slice(words, start, F.lit(least) if step == 1 else at - start + 2)
+def _reach(words: Column, at: Column, least: int) -> Column:
+    """Lines, from ``at`` on, until the run has ``least`` words; null if the text ends before.
+    An empty line counts as one word, so at most ``least`` lines are looked at."""
     return F.aggregate(
-        near if step == 1 else F.reverse(near),
+        F.slice(words, at + 1, F.lit(least)),
         F.struct(F.lit(0).alias("words"), F.lit(0).alias("lines")),
         lambda run, w: F.when(run["words"] >= least, run).otherwise(F.struct((run["words"] + w).alias("words"), (run["lines"] + 1).alias("lines"))),
         lambda run: F.when(run["words"] >= least, run["lines"]),
@@ -49,41 +41,94 @@ def _stretches(docs: DataFrame, id: str, text: str, min_words: int) -> DataFrame
     return found.where(F.col("total") >= min_words).select("id", "key", F.col("found")[0]["at"].alias("first_line"), F.col("found.line").alias("lines"), F.col("found.words").alias("words"))
 
 
+def _suffixes(stretches: DataFrame, min_words: int) -> DataFrame:
+    """Every suffix of every stretch, read forward (``step`` 1) and backward (-1).
+
+    ``rank`` is the first line's id. ``prefix`` has the ids of the first lines up to
+    ``min_words`` words; it is null where the stretch ends before. Lines have other ids when
+    read backward, so the two directions never match.
+    """
+    forward = stretches.select("key", "id", F.lit(1).alias("step"), F.col("first_line").alias("start"), "lines", "words")
+    backward = stretches.select(
+        "key", "id", F.lit(-1), F.col("first_line") + F.size("lines") - 1, F.reverse(F.transform("lines", lambda x: F.xxhash64(x))), F.reverse("words")
+    )
+    # A line that is long enough alone is a run in either direction: once is enough.
+    alone = lambda w: (F.col("step") == -1) & (w >= min_words)
+    reach = F.transform("words", lambda w, k: F.when(~alone(w), F.when(w >= min_words, 1).otherwise(_reach(F.col("words"), k, min_words))))
+    both = forward.union(backward).withColumn("reach", reach)
+    suffixes = F.transform("lines", lambda line, k: F.struct(k.alias("at"), line.alias("rank"), F.slice("lines", k + 1, F.get("reach", k)).alias("prefix")))
+    return both.select("key", "id", "step", "start", F.inline(suffixes))
+
+
+def _ranges(df: DataFrame, *order: str) -> DataFrame:
+    """Sort rows over the cluster: numbered ranges of them, written once."""
+    return materialize(df.repartitionByRange(*order).withColumn("range", F.spark_partition_id()), "repeated_lines")
+
+
+def _before(ranged: DataFrame, total: Column) -> DataFrame:
+    """A total over all earlier ranges, for each range: a short table."""
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("range").agg(total.alias("total"))
+    return F.broadcast(totals.select("range", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before")))
+
+
+def _doubled(ranks: DataFrame, lines: int) -> DataFrame:
+    """Ranks of all suffixes by twice as many ``lines``: those of the pairs made of a
+    suffix's rank and that of the suffix which starts where its lines end."""
+    stretch = Window.partitionBy("key", "step", "start").orderBy("at")
+    pairs = ranks.withColumn("next", F.coalesce(F.lead("rank", lines).over(stretch), F.lit(_END)))
+    distinct = _ranges(pairs.select("rank", "next").distinct(), "rank", "next")
+    place = F.row_number().over(Window.partitionBy("range").orderBy("rank", "next"))
+    numbered = distinct.withColumn("place", place).join(_before(distinct, F.count("*")), "range")
+    numbered = numbered.select("rank", "next", (F.col("place") + F.col("before")).alias("number"))
+    return materialize(pairs.join(numbered.hint("merge"), ["rank", "next"]).select("key", "step", "start", "at", F.col("number").alias("rank")), "repeated_lines")
+
+
+def _intervals(suffixes: DataFrame) -> DataFrame:
+    """Where each rank's run of lines occurs first: ``rank`` and ``first``, for runs that
+    occur again.
+
+    In the order of ranks, suffixes that begin with the same run are neighbours whose longest
+    common prefix is at least as long as the run. A shorter one opens the next interval.
+    """
+    entries = suffixes.groupBy("rank").agg(F.any_value("prefix").alias("prefix"), F.min("place").alias("first"), F.max("place").alias("last"))
+    ranged = _ranges(entries, "rank")
+    ends = ranged.groupBy("range").agg(F.max_by("prefix", "rank").alias("end"))
+    ends = ends.select("range", F.lag("end").over(Window.orderBy("range")).alias("end"))
+    order = Window.partitionBy("range").orderBy("rank")
+    previous = F.coalesce(F.lag("prefix").over(order), "end")
+    same = F.zip_with("prefix", "previous", lambda a, b: a.eqNullSafe(b))
+    common = F.when(F.array_contains(same, False), F.array_position(same, False) - 1).otherwise(F.size(same))
+    compared = ranged.join(F.broadcast(ends), "range").withColumn("previous", previous)
+    opens = F.when(F.col("previous").isNull() | (common < F.size("prefix")), 1).otherwise(0)
+    compared = materialize(compared.select("range", "rank", "first", "last", opens.alias("opens")), "repeated_lines")
+    upto = F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    numbered = compared.withColumn("upto", upto).join(_before(compared, F.sum("opens")), "range").withColumn("interval", F.col("upto") + F.col("before"))
+    whole = numbered.groupBy("interval").agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first <> last")
+    return numbered.select("rank", "interval").join(whole.select("interval", "first").hint("merge"), "interval").select("rank", "first")
+
+
 def repeated_runs(docs: DataFrame, id: str, text: str, min_words: int = MIN_WORDS) -> DataFrame:
     """Lines that belong to later copies of repeated runs: ``key`` (a hash of id and text)
     and ``lines``, the sorted line numbers from 0.
 
     Every repeated run of at least ``min_words`` words is the union of the shortest such
-    runs that start, or end, at one of its lines. Only those are shuffled, each under a name
-    of fixed size: its two overlapping halves of 2**k lines and its length.
+    runs that start, or end, at one of its lines. They are the intervals of a suffix array
+    over line ids, read in both directions. The array is sorted by prefix doubling: each
+    round sorts pairs of ranks over the cluster, until the longest of those runs is covered.
     """
-    levels = min_words.bit_length()
-    # Prefix doubling: sorted by these names, the line suffixes that share a run of 2**level
-    # lines form one interval, as in a suffix array.
-    rows = _stretches(docs, id, text, min_words).withColumnRenamed("lines", "run_0")
-    for level in range(1, levels):
-        rows = rows.withColumn(f"run_{level}", _doubled(f"run_{level - 1}", 1 << (level - 1)))
-    rows = rows.withColumn("names", F.array(*(f"run_{k}" for k in range(levels))))
-
-    def run(start: Column, length: Column) -> Column:
-        level = F.floor(F.log2(length)).cast("int")
-        halves = F.get(F.col("names"), level)
-        last = start + length - F.call_function("shiftleft", F.lit(1), level)
-        return F.struct((F.col("first_line") + start).alias("start"), length.alias("length"), F.get(halves, start).alias("head"), F.get(halves, last).alias("tail"))
-
-    # A line that is long enough is a run by itself, in either direction.
-    forward = F.transform("words", lambda w, k: F.struct(k.alias("start"), F.when(w >= min_words, 1).otherwise(_reach(F.col("words"), k, 1, min_words)).alias("n")))
-    backward = F.transform("words", lambda w, k: F.struct(k.alias("end"), F.when(w < min_words, _reach(F.col("words"), k, -1, min_words)).alias("n")))
-    rows = rows.withColumn("forward", F.filter(forward, lambda r: r["n"].isNotNull())).withColumn("backward", F.filter(backward, lambda r: r["n"].isNotNull()))
-    runs = F.concat(F.transform("forward", lambda r: run(r["start"], r["n"])), F.transform("backward", lambda r: run(r["end"] - r["n"] + 1, r["n"])))
-    runs = materialize(rows.select("id", "key", F.explode(runs).alias("run")).select("id", "key", "run.*"), "repeated_lines")
-    name = ["length", "head", "tail"]
-    place = F.struct("id", "key", "start")
-    first = runs.groupBy(*name).agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").drop("last")
-    later = runs.join(first, name).where(place > F.col("first"))
-    covered = later.select("key", F.explode(F.sequence(F.col("start"), F.col("start") + F.col("length") - 1)).alias("line"))
-    # Written, so that Spark knows its size when it plans the join with the texts.
-    return materialize(covered.groupBy("key").agg(F.sort_array(F.collect_set("line")).alias("lines")), "repeated_lines")
+    suffixes = materialize(_suffixes(_stretches(docs, id, text, min_words), min_words), "repeated_lines")
+    longest = suffixes.agg(F.max(F.size("prefix"))).first()[0] or 0
+    ranks, lines = suffixes.select("key", "step", "start", "at", "rank"), 1
+    while lines < longest:
+        ranks, lines = _doubled(ranks, lines), 2 * lines
+    place = F.struct("id", "key", (F.col("start") + F.col("step") * F.col("at")).alias("line"))
+    runs = suffixes.where("prefix IS NOT NULL").select("key", "step", "start", "at", place.alias("place"), "prefix")
+    ranked = materialize(runs.join(ranks.hint("merge"), ["key", "step", "start", "at"]).select("key", "step", "place", "prefix", "rank"), "repeated_lines")
+    later = ranked.join(_intervals(ranked).hint("merge"), "rank").where(F.col("place") > F.col("first"))
+    line = F.col("place.line")
+    covered = later.select("key", F.explode(F.sequence(line, line + F.col("step") * (F.size("prefix") - 1), F.col("step"))).alias("line"))
+    return covered.groupBy("key").agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 
 def drop_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
@@ -96,12 +141,17 @@ def drop_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text",
     id counts as the smallest. Rows equal in id and text get equal answers. A column called
     ``lines_removed`` is replaced.
     """
-    found = repeated_runs(docs, id, text, min_words).select(F.col("key").alias("_key"), F.col("lines").alias("_lines"))
-    joined = docs.drop("lines_removed").withColumn("_key", F.xxhash64(id, text)).join(found, "_key", "left")
-    kept = F.array_join(F.filter(F.split(F.col(text), "\n"), lambda line, k: ~F.array_contains("_lines", k)), "\n")
-    removed = F.coalesce(F.size("_lines"), F.lit(0))
-    columns = [F.when(F.col("_lines").isNull(), F.col(c)).otherwise(kept).alias(c) if c == text else F.col(c) for c in docs.drop("lines_removed").columns]
-    return joined.select(*columns, F.when(F.col("_lines").isNull(), 0).otherwise(removed).alias("lines_removed"))
+    rows = docs.drop("lines_removed")
+    keyed = rows.select(F.struct("*").alias("row"), F.xxhash64(id, text).alias("key"))
+    # The texts are shuffled to their removed lines whatever the size of either.
+    joined = keyed.join(repeated_runs(docs, id, text, min_words).hint("merge"), "key", "left")
+    own = F.col("row").getField(text)
+    cut = F.array(F.struct(F.split(own, "\n").alias("all"), F.col("lines").alias("gone")))
+    # Bound to a name, so that a text is split once and not once for each line.
+    stays = lambda r: F.array_except(F.sequence(F.lit(0), F.size(r["all"]) - 1), r["gone"])
+    kept = F.transform(cut, lambda r: F.array_join(F.transform(stays(r), lambda k: F.get(r["all"], k)), "\n"))[0]
+    columns = [F.when(F.col("lines").isNull(), own).otherwise(kept).alias(c) if c == text else F.col("row").getField(c).alias(c) for c in rows.columns]
+    return joined.select(*columns, F.coalesce(F.size("lines"), F.lit(0)).alias("lines_removed"))
 
 
 def repeated_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:

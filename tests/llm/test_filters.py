@@ -74,6 +74,15 @@ def test_repeated_lines_of_odd_rows(make_docs):
     assert drop_repeated_lines(make_docs([])).count() == 0
 
 
+def test_repeated_lines_of_a_long_text_and_clashing_columns(spark):
+    line = " ".join(f"w{k}" for k in range(30))
+    long = "\n".join([line, *(f"own {k}" for k in range(5000)), line] * 2)
+    rows = spark.createDataFrame([(1, long, "a", "b", "c"), (2, "\n".join([line] * 3), None, None, None)], "doc_id long, text string, key string, lines string, row string")
+    first, second = sorted(drop_repeated_lines(rows).collect())
+    assert first.text == "\n".join([line, *(f"own {k}" for k in range(5000))]) and first.lines_removed == 5003
+    assert (first.key, first.lines, first.row) == ("a", "b", "c") and (second.text, second.lines_removed) == ("", 3)
+
+
 def test_languages_are_told_apart(spark):
     """Two made-up languages, one of them with few documents."""
     rng = random.Random(6)
