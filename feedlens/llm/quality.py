@@ -23,6 +23,7 @@ CHARACTERS = (3, 4)
 NEUTRAL = 50
 BIAS_RATE = 0.02
 REJECT_BELOW = 0.3
+_PIECE_BYTES = 1 << 19  # n-grams take about a hundred times the memory of their text
 
 
 def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -51,7 +52,7 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece in pieces(batches):
+    for piece in pieces(batches, size=_PIECE_BYTES):
         buckets, rows = _grams(*text_bytes(piece.column("text")))
         cells, counts = np.unique(rows * BUCKETS + buckets, return_counts=True)
         cuts = np.searchsorted(cells, np.arange(piece.num_rows + 1) * BUCKETS)
@@ -134,7 +135,7 @@ def score(docs: DataFrame, model: QualityModel, text: str = "text", into: str =
     @F.pandas_udf("double")
     def judge(texts: pd.Series) -> pd.Series:
         scores = []
-        for piece in pieces([pa.RecordBatch.from_arrays([pa.array(texts, pa.large_string(), from_pandas=True)], ["text"])]):
+        for piece in pieces([pa.RecordBatch.from_arrays([pa.array(texts, pa.large_string(), from_pandas=True)], ["text"])], size=_PIECE_BYTES):
             buckets, rows = _grams(*text_bytes(piece.column("text")))
             counts = NEUTRAL + np.bincount(rows, minlength=piece.num_rows)
             scores.append(np.bincount(rows, weight[buckets], piece.num_rows) / counts + bias)

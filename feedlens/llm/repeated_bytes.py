@@ -1,4 +1,4 @@
-"""Removal of byte strings that an earlier document has, by refining suffix buckets."""
+"""Removal of byte strings that an earlier document has, found through q-gram buckets."""
 
 from __future__ import annotations
 
@@ -17,14 +17,14 @@ _ODD = np.uint64(0xD6E8FEB86659FD93)
 # What a bucket knows about a string: an earlier document has it; or others are like it in
 # part, so that its suffixes have to be told apart further.
 EARLIER, REFINE = 1, 2
+BUCKETS, RUNS, STRINGS = range(3)  # what is compared over all blocks, one after the other
 
 
 class Block:
-    """The suffixes of a few documents, in buckets of growing depth.
+    """The 50-byte strings of a few documents, in q-gram buckets.
 
-    Suffixes start in q-gram buckets. A bucket of deeper strings is named by the buckets of
-    two offsets, as bucket-pointer refinement does. Of each 50-byte string only its least
-    q-gram bucket is looked up at first; neighbouring strings that share it form one run.
+    Each string lies in the bucket of its least q-gram; neighbouring strings that share it
+    form one run. A string is named by the q-grams at three offsets, a run by its strings.
     """
 
     def __init__(self, table: pa.Table):
@@ -60,16 +60,31 @@ class Block:
         """Whether a row comes after the block's first row with the same string."""
         return self.ids[first] < self.ids[rows]
 
-    def refined(self, answers: dict[int, np.ndarray], buckets: int) -> tuple[np.ndarray, np.ndarray]:
-        """Runs that an earlier document has whole, and the strings of those to refine."""
-        found, first, back = np.unique(self.content, return_index=True, return_inverse=True)
-        flags = _in_order(self.bucket[first], found, answers, buckets)[back]
+    def shared(self, answers: pa.Table, buckets: int) -> np.ndarray:
+        """Whether each run's bucket occurs in other blocks too."""
+        names, back = np.unique(self.bucket, return_inverse=True)
+        return _in_order(names, names, _answers(answers, BUCKETS), buckets)[back] > 0
+
+    def distinct_runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return np.unique(self.content, return_index=True, return_inverse=True)
+
+    def refined(self, answers: pa.Table, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Runs that an earlier document has whole; the strings of those to refine, and
+        whether other blocks may have them."""
+        shared = self.shared(answers, buckets)
+        found, first, back = self.distinct_runs()
+        abroad, flags = shared[first], np.zeros(len(found), np.uint8)
+        flags[abroad] = _in_order(self.bucket[first][abroad], found[abroad], _answers(answers, RUNS), buckets)
+        # Buckets that no other block has are refined if their own runs differ.
+        _, own, sizes = np.unique(self.bucket[first], return_inverse=True, return_counts=True)
+        flags[~abroad & (sizes[own] > 1)] = REFINE
+        flags = flags[back]
         known = self.later_copy(self.rows[first][back], self.rows) | (flags & EARLIER > 0)
         open_runs = np.flatnonzero(~known & (flags & REFINE > 0))
         sizes = self.ends[open_runs] - self.starts[open_runs]
         until = np.cumsum(sizes)
         at = np.arange(sizes.sum()) - np.repeat(until - sizes, sizes) + np.repeat(self.starts[open_runs], sizes)
-        return known, at
+        return known, at, np.repeat(shared[open_runs], sizes)
 
     def row_of(self, at: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.offsets, at, "right") - 1
@@ -109,6 +124,15 @@ def _questions(block: int, bucket: np.ndarray, names: np.ndarray, rows: np.ndarr
     )
 
 
+def _elsewhere(table: pa.Table) -> pa.Table:
+    """Which buckets of one part occur in more than one block."""
+    names = [np.frombuffer(b, np.uint64) for b in table.column("name").to_pylist()]
+    _, back, counts = np.unique(np.concatenate(names), return_inverse=True, return_counts=True)
+    flags = np.split((counts[back] > 1).astype(np.uint8), np.cumsum([len(n) for n in names])[:-1])
+    level = pa.array([BUCKETS] * len(names), pa.int32())
+    return pa.table({"block": table.column("block"), "level": level, "part": table.column("part"), "flags": pa.array([f.tobytes() for f in flags], pa.binary())})
+
+
 def _answer(level: int):
     """Compare the strings of one part over all blocks."""
 
@@ -160,32 +184,47 @@ def drop_repeated_bytes(docs: DataFrame, id: str = "doc_id", text: str = "text")
     and texts of under 50 bytes keep all they have. Rows with the same id never match each
     other, and a null id counts as the smallest.
 
-    Documents form blocks of a few megabytes. A block asks about each distinct run once,
-    whatever number of its documents have it, so a passage that is everywhere costs a task
-    one record per block. Only runs that differ within a shared bucket are asked about
-    string by string.
+    Documents form blocks of a few megabytes. A block first asks which of its distinct
+    buckets other blocks have, so what occurs once goes no further. Runs in shared buckets are
+    compared next, each once for a block, whatever number of its documents have it. Only runs
+    that differ within a shared bucket are compared string by string.
     """
     rows = docs.select(F.col(id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks, buckets = total // BLOCK_BYTES + 1, total // (4 * BLOCK_BYTES) + 4
     grouped = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
 
-    def ask_runs(key: tuple, table: pa.Table) -> pa.Table:
+    def ask_buckets(key: tuple, table: pa.Table) -> pa.Table:
+        names = np.unique(Block(table).bucket)
+        parts = [(k, names[p]) for k, p in enumerate(_dealt(names, names, buckets)) if len(p)]
+        return pa.table(
+            {
+                "part": pa.array([k for k, _ in parts], pa.int32()),
+                "block": pa.array([key[0].as_py()] * len(parts), pa.int64()),
+                "name": pa.array([own.tobytes() for _, own in parts], pa.binary()),
+            }
+        )
+
+    def ask_runs(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         block = Block(table)
-        names, first = np.unique(block.content, return_index=True)
+        names, first, _ = block.distinct_runs()
+        abroad = block.shared(answers, buckets)[first]
+        names, first = names[abroad], first[abroad]
         return _questions(key[0].as_py(), block.bucket[first], names, block.rows[first], block.ids, buckets)
 
     def ask_strings(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         block = Block(table)
-        _, at = block.refined(_answers(answers, 0), buckets)
-        names, first = np.unique(block.strings[at], return_index=True)
-        return _questions(key[0].as_py(), names, names, block.row_of(at[first]), block.ids, buckets)
+        _, at, abroad = block.refined(answers, buckets)
+        names, first = np.unique(block.strings[at[abroad]], return_index=True)
+        return _questions(key[0].as_py(), names, names, block.row_of(at[abroad][first]), block.ids, buckets)
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         block = Block(table)
-        known, at = block.refined(_answers(answers, 0), buckets)
+        known, at, abroad = block.refined(answers, buckets)
         names, first, back = np.unique(block.strings[at], return_index=True, return_inverse=True)
-        flags = _in_order(names, names, _answers(answers, 1), buckets)[back]
+        asked, flags = abroad[first], np.zeros(len(names), np.uint8)
+        flags[asked] = _in_order(names[asked], names[asked], _answers(answers, STRINGS), buckets)
+        flags = flags[back]
         rows_at = block.row_of(at)
         again = at[block.later_copy(rows_at[first][back], rows_at) | (flags & EARLIER > 0)]
         change = np.zeros(len(block.data) + 1, np.int64)
@@ -206,9 +245,10 @@ def drop_repeated_bytes(docs: DataFrame, id: str = "doc_id", text: str = "text")
         )
 
     by_block = grouped.groupBy("block")
-    runs = by_block.applyInArrow(ask_runs, _QUESTION).groupBy("part").applyInArrow(_answer(0), _ANSWER)
-    strings = by_block.cogroup(runs.groupBy("block")).applyInArrow(ask_strings, _QUESTION)
-    answers = runs.union(strings.groupBy("part").applyInArrow(_answer(1), _ANSWER))
+    answers = by_block.applyInArrow(ask_buckets, "part int, block long, name binary").groupBy("part").applyInArrow(_elsewhere, _ANSWER)
+    for ask, level in ((ask_runs, RUNS), (ask_strings, STRINGS)):
+        questions = by_block.cogroup(answers.groupBy("block")).applyInArrow(ask, _QUESTION)
+        answers = answers.union(questions.groupBy("part").applyInArrow(_answer(level), _ANSWER))
     result = by_block.cogroup(answers.groupBy("block")).applyInArrow(cut, "id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
     return result.withColumnRenamed("id", id)
 

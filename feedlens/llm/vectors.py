@@ -58,11 +58,16 @@ def text_bytes(column: pa.Array, kind: pa.DataType = pa.large_string()) -> tuple
 
 
 def _power(kind: str, n: int) -> np.ndarray:
-    if len(_powers[kind]) < n:
-        steps = np.full(max(n, PIECE_BYTES), _ODD if kind == "up" else _INVERSE)
-        steps[0] = 1
-        _powers[kind] = np.cumprod(steps)
-    return _powers[kind][:n]
+    """The first ``n`` powers. Those for a usual piece are kept; longer ones are made anew, so
+    that one long text doesn't leave its tables in the worker."""
+    if len(_powers[kind]) >= n:
+        return _powers[kind][:n]
+    steps = np.full(max(n, PIECE_BYTES), _ODD if kind == "up" else _INVERSE)
+    steps[0] = 1
+    powers = np.cumprod(steps)
+    if n <= PIECE_BYTES:
+        _powers[kind] = powers
+    return powers[:n]
 
 
 def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
