@@ -22,6 +22,8 @@ _WORDS64 = 4  # longs that hold one bit of every minimum
 _ESTIMATE_MARGIN = 0.25
 _ESTIMATE_FROM = 64  # smaller sets are compared in full at once, which is cheap
 _HUB_ROUNDS = 1
+# Blocks of a crowd that are compared at once, and how many shingles at a time.
+_BLOCK_MEMBERS, _BLOCK_SHINGLES, _COLUMNS = 1024, 1 << 20, 2048
 
 _rng = np.random.default_rng(977)
 _ODD = _rng.integers(1, 1 << 62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -136,6 +138,75 @@ def _confirmed(pairs: DataFrame, candidates: DataFrame, sets: DataFrame, percent
     )
 
 
+def _open_bands(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of the bands that the links don't connect yet, with their labels."""
+    labels = connected_components(links)
+    labelled = shared.join(labels, "node", "left").select("band", "node", F.coalesce("component", "node").alias("label"))
+    apart = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("band")
+    return materialize(labelled.join(apart, "band"), "near_duplicates")
+
+
+def _connecting(a: np.ndarray, b: np.ndarray) -> list[int]:
+    """Places of the fewest pairs of labels that connect what all of them connect."""
+    root: dict[int, int] = {}
+
+    def top(x: int) -> int:
+        while root.setdefault(x, x) != x:
+            x = root[x]
+        return x
+
+    kept = []
+    for k, (x, y) in enumerate(zip(a.tolist(), b.tolist())):
+        x, y = top(x), top(y)
+        if x != y:
+            root[x] = y
+            kept.append(k)
+    return kept
+
+
+def _links_between_blocks(open_rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between members of open bands that have different labels.
+
+    Members that bands connect form a crowd, which is dealt into blocks of bounded size. Each
+    task compares two blocks by their shared shingles and returns only as many links as it
+    takes to connect labels, so neither pairs nor a whole crowd are ever gathered.
+    """
+    least = open_rows.groupBy("band").agg(F.min("node").alias("b"))
+    edges = open_rows.join(least, "band").where("node <> b").select(F.col("node").alias("a"), "b").distinct()
+    crowds = connected_components(edges).withColumnRenamed("component", "crowd")
+    members = materialize(open_rows.select("node", "label").distinct().join(crowds, "node").join(sets, "node"), "near_duplicates")
+    blocks = F.greatest(F.ceil(F.count("*") / _BLOCK_MEMBERS), F.ceil(F.sum(F.size("shingles")) / _BLOCK_SHINGLES)).cast("int")
+    dealt = members.join(members.groupBy("crowd").agg(blocks.alias("blocks")), "crowd").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    cells = dealt.select("crowd", "node", "label", "shingles", "own", other.alias("other"))
+    cells = cells.select("crowd", "node", "label", "shingles", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        node, label, own = (table.column(c).to_numpy() for c in ("node", "label", "own"))
+        lists = table.column("shingles").combine_chunks()
+        size = lists.value_lengths().to_numpy().astype(np.int64)
+        row = np.repeat(np.arange(len(size)), size)
+        _, column, times = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        # What only one member has is in no intersection.
+        again = times > 1
+        row, column = row[again[column]], (np.cumsum(again) - 1)[column[again[column]]]
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        a, b = (np.flatnonzero(own == table.column(c)[0].as_py()) for c in ("low", "high"))
+        common = np.zeros((len(a), len(b)), np.float32)
+        for start in range(0, int(again.sum()), _COLUMNS):
+            at = slice(*np.searchsorted(column, [start, start + _COLUMNS]))
+            has = np.zeros((len(size), _COLUMNS), np.float32)
+            has[row[at], column[at] - start] = 1
+            common += has[a] @ has[b].T
+        total = size[a][:, None] + size[b]
+        i, j = np.nonzero((common * 100 >= (total - common) * percent) & (label[a][:, None] != label[b]))
+        kept = _connecting(label[a[i]], label[b[j]])
+        return pa.table({"a": node[a[i[kept]]], "b": node[b[j[kept]]]})
+
+    return cells.groupBy("crowd", "low", "high").applyInArrow(compare, "a long, b long")
+
+
 def _grouped(docs: DataFrame, id: str, text: str, percent: int) -> DataFrame:
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.xxhash64(id, text).alias("key"))
     kind = docs.schema[id].dataType.simpleString()
@@ -170,20 +241,12 @@ def _grouped(docs: DataFrame, id: str, text: str, percent: int) -> DataFrame:
     nearest = ranked.join(hubs, "band").groupBy("node").agg(F.max("hub").alias("hub")).select(F.col("node").alias("a"), F.col("hub.node").alias("b"))
 
     links = materialize(_confirmed(nearest.where("a <> b"), candidates, sets, percent), "near_duplicates")
-    for step in range(_HUB_ROUNDS + 1):
-        labels = connected_components(links)
-        labelled = shared.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node")).select("band", "node", "label")
-        apart = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-        if step < _HUB_ROUNDS:
-            open_rows = materialize(labelled.join(apart, "band"), "near_duplicates")
-            drawn = open_rows.groupBy("band").agg(F.min_by(F.struct("node", "label"), F.xxhash64("node", F.lit(step))).alias("hub"))
-            pairs = open_rows.join(drawn, "band").where("label <> hub.label").select(F.col("node").alias("a"), F.col("hub.node").alias("b"))
-        else:
-            open_rows = materialize(labelled.join(apart, "band").join(candidates, "node"), "near_duplicates")
-            others = open_rows.select("band", F.col("node").alias("b"), F.col("label").alias("other"), *[F.col(c).alias(f"{c}_b") for c in ("size", "known", "packed")])
-            ones = open_rows.where("label <> low").withColumnRenamed("band", "own")
-            pairs = ones.join(others, (F.col("own") == F.col("band")) & (F.col("other") < F.col("label")) & _may_link("", "_b", percent)).select(F.col("node").alias("a"), "b")
+    for step in range(_HUB_ROUNDS):
+        open_rows = _open_bands(shared, links)
+        drawn = open_rows.groupBy("band").agg(F.min_by(F.struct("node", "label"), F.xxhash64("node", F.lit(step))).alias("hub"))
+        pairs = open_rows.join(drawn, "band").where("label <> hub.label").select(F.col("node").alias("a"), F.col("hub.node").alias("b"))
         links = materialize(links.union(_confirmed(pairs.distinct(), candidates, sets, percent)), "near_duplicates")
+    links = materialize(links.union(_links_between_blocks(_open_bands(shared, links), sets, percent)), "near_duplicates")
 
     grouped = nodes.join(connected_components(links), "node", "left").select("node", "first_id", F.coalesce("component", "node").alias("component"))
     least = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
@@ -202,9 +265,10 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", per
     Returns per input row: the id, ``n_shingles``, ``component_id`` (the least id of the
     group) and ``kept`` (whether this is the id that stays). Documents with the same set
     are one node from the start. Nodes that share a band of MinHash values are candidates:
-    each is compared with the most central one first, then with a few drawn ones of every
-    band whose members are not connected yet, and what is still apart is compared in full,
-    so a large group costs a few comparisons per member while no link is lost.
+    each is compared with the most central one first, then with a drawn one of every band
+    whose members are not connected yet. What is still apart is compared in full, block
+    against block. Two risks remain: a pair of similarity 0.75 shares no band with
+    probability 2 in 100,000, and 64-bit hashes stand for shingles and sets.
 
     A null or blank text has no shingles and stays on its own. A null id never names a
     group that has another id. Repeated rows get equal answers. Other columns are ignored;

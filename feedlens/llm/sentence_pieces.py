@@ -22,6 +22,9 @@ SEGMENT_CHARS = 1 << 19
 _REMEMBERED_BYTES = 48 << 20
 _ENTRY_BYTES = 250  # what a remembered word takes beside its characters and ids
 _CUT = re.compile("[!-~](?= )")
+_NEVER = float("inf")
+_FEW = 40  # up to so many characters, searching a list is faster than keeping a heap
+_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
 
 
 def segments(text: str, size: int = SEGMENT_CHARS) -> Iterator[str]:
@@ -39,9 +42,10 @@ class PieceEncoder:
     """Ids of texts by repeated merging of adjacent symbols, the best-scored pair first.
 
     Pairs wait in an agenda ordered by score, then by place. A merge makes up to two new
-    pairs; a pair whose symbols have changed meanwhile is passed over. No piece goes on where
-    a blank follows another character, so texts are cut there, and what comes back often is
-    merged once. The library encodes every newly merged part too and must agree.
+    pairs; a pair whose symbols have changed meanwhile is passed over. Texts are cut where no
+    piece of the vocabulary goes on: before blanks, around line ends, and between a letter and
+    most marks. What comes back often is merged once. The library encodes every newly merged
+    part too and must agree.
     """
 
     def __init__(self, model: bytes):
@@ -53,16 +57,31 @@ class PieceEncoder:
         self.bytes = [own.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         if not all(map(own.is_byte, self.bytes)) or own.normalize("a  b ") != f"{BLANK}a{BLANK}{BLANK}b{BLANK}":
             raise ValueError("the vocabulary must have a piece for each byte, put a blank before a text and keep its blanks")
-        if any(re.search(f"[^{BLANK}]{BLANK}", piece) for piece in self.ids):
-            raise ValueError("a piece of the vocabulary goes on after a word's end")
-        self.parts = re.compile(f"{BLANK}+[^{BLANK}]*").findall
+        if any(re.search(f"[^{BLANK}]{BLANK}|\n", piece) for piece in self.ids):
+            raise ValueError("a piece of the vocabulary goes on after a word's or a line's end")
+        after = set(re.findall(f"(?<={_LETTER})[!-~]", "\n".join(self.ids)))
+        marks = re.escape("".join(c for c in map(chr, range(33, 127)) if not c.isalnum() and c not in after))
+        self.parts = re.compile(f"{BLANK}*{_LETTER}++(?=[{marks}{BLANK}\n]|\\Z)|{BLANK}*[^{BLANK}\n]+|{BLANK}+|\n").findall
         self.known: dict[str, bytes] = {}
         self.size = 0
 
-    def merge(self, part: str) -> list[int]:
-        """The ids of one part of a text."""
-        symbols, order = list(part), self.order
-        count = len(symbols)
+    def _merge_few(self, symbols: list[str]) -> list[str]:
+        """Merge a short part, whose agenda is a list by place that is searched each time."""
+        order = self.order.get
+        agenda = [order(pair, _NEVER) for pair in map(str.__add__, symbols, symbols[1:])]
+        while agenda and (best := min(agenda)) < _NEVER:
+            k = agenda.index(best)
+            merged = symbols[k] = symbols[k] + symbols.pop(k + 1)
+            del agenda[k]
+            if k < len(agenda):
+                agenda[k] = order(merged + symbols[k + 1], _NEVER)
+            if k:
+                agenda[k - 1] = order(symbols[k - 1] + merged, _NEVER)
+        return symbols
+
+    def _merge_many(self, symbols: list[str]) -> list[str]:
+        """Merge a long part, whose agenda is a heap."""
+        order, count = self.order, len(symbols)
         agenda = [(order[pair], k, 2) for k, pair in enumerate(map(str.__add__, symbols, symbols[1:])) if pair in order]
         heapify(agenda)
         after, before = list(range(1, count + 1)), list(range(-1, count - 1))
@@ -84,8 +103,12 @@ class PieceEncoder:
                 pair = symbols[previous] + merged
                 if pair in order:
                     heappush(agenda, (order[pair], previous, len(pair)))
+        return list(filter(None, symbols))
+
+    def merge(self, part: str) -> list[int]:
+        """The ids of one part of a text."""
         found: list[int] = []
-        for symbol in filter(None, symbols):
+        for symbol in (self._merge_few if len(part) <= _FEW else self._merge_many)(list(part)):
             if symbol in self.ids:
                 found.append(self.ids[symbol])
             else:
@@ -93,11 +116,11 @@ class PieceEncoder:
         return found
 
     def _learn(self, new: list[str]) -> None:
-        # A part begins with a blank, which the library adds by itself.
-        for part, wanted in zip(new, self.library.encode([part[1:].replace(BLANK, " ") for part in new], num_threads=1)):
+        # Behind a line end, for which the library gives two ids: the blank it adds and the end.
+        for part, wanted in zip(new, self.library.encode(["\n" + part.replace(BLANK, " ") for part in new], num_threads=1)):
             found = self.merge(part)
-            if found != wanted and part != BLANK:
-                raise RuntimeError(f"the library encodes {part!r} as {wanted}, not as {found}")
+            if found != wanted[2:]:
+                raise RuntimeError(f"the library encodes {part!r} as {wanted[2:]}, not as {found}")
             self.known[part] = array("i", found).tobytes()
             self.size += _ENTRY_BYTES + 4 * len(part) + 4 * len(found)
 

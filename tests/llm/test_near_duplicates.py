@@ -3,6 +3,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from tests.llm.conftest import words
 
 from feedlens.llm.components import connected_components
@@ -56,7 +57,9 @@ def collection():
     return rows
 
 
-def test_groups_equal_brute_force(make_docs):
+@pytest.mark.parametrize("members", [1024, 7])
+def test_groups_equal_brute_force(make_docs, monkeypatch, members):
+    monkeypatch.setattr("feedlens.llm.near_duplicates._BLOCK_MEMBERS", members)
     rows = collection()
     got = {r.doc_id: r for r in near_duplicates(make_docs(rows)).collect()}
     want = brute_force(rows)

@@ -43,3 +43,9 @@ def test_whole_and_long_texts_in_spark(make_docs, library):
 
 def test_an_empty_table(make_docs):
     assert encode(make_docs([]), FILE).count() == 0
+
+
+def test_both_agendas_agree(library):
+    encoder = PieceEncoder(open(FILE, "rb").read())
+    for text in [*odd_texts()[:500], "aaaaaaaaaaaaa", "internationalization"]:
+        assert encoder._merge_few(list(text)) == encoder._merge_many(list(text))
