@@ -55,3 +55,40 @@ def label_campaign_days(campaigns: DataFrame) -> DataFrame:
         .when(F.col("day") >= F.col("start_day"), "post")
     )
     return days.select("campaign_id", "day", period.alias("period"))
+
+
+DRIVERS = ("arrived", "left", "viewing", "liking", "unsplit")
+
+
+def likes_drivers(actions: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Split each campaign's change in likes over what users did differently.
+
+    ``actions`` are clean actions. The campaign's days are compared with the same weekdays
+    just before, moved back by the fewest whole weeks that avoid an overlap. Users who act in
+    one period only have 'arrived' or 'left'. For the others the change is split into more
+    'viewing', at the mean readiness to like, and more 'liking', at the mean number of views;
+    without views in a period it stays 'unsplit'. Five rows per campaign; their changes sum to
+    the change in all likes.
+    """
+    length = F.datediff("end_day", "start_day") + 1
+    valid = campaigns.where("start_day <= end_day").select("campaign_id", "start_day", "end_day", (F.ceil(length / 7) * 7).cast("int").alias("back"))
+    days = valid.select("campaign_id", "back", F.explode(F.sequence("start_day", "end_day")).alias("during"))
+    periods = F.array(F.struct(F.lit(1).alias("period"), F.col("during").alias("day")), F.struct(F.lit(0).alias("period"), F.date_sub("during", F.col("back")).alias("day")))
+    tagged = actions.join(days.select("campaign_id", F.inline(periods)), "day")
+    counts = [F.count_if((F.col("period") == p) & (F.col("action") == a)).alias(f"{a[0]}{p}") for p in (0, 1) for a in ("like", "view")]
+    users = tagged.groupBy("campaign_id", "user_id").agg(*counts)
+    l0, v0, l1, v1 = (F.col(c).cast("double") for c in ("l0", "v0", "l1", "v1"))
+
+    def part(driver: str, change: F.Column) -> F.Column:
+        return F.struct(F.lit(driver).alias("driver"), change.alias("change"))
+
+    before, after = F.try_divide(l0, v0), F.try_divide(l1, v1)
+    parts = (
+        F.when(l0 + v0 == 0, F.array(part("arrived", l1)))
+        .when(l1 + v1 == 0, F.array(part("left", -l0)))
+        .when((v0 == 0) | (v1 == 0), F.array(part("unsplit", l1 - l0)))
+        .otherwise(F.array(part("viewing", (v1 - v0) * (before + after) / 2), part("liking", (after - before) * (v0 + v1) / 2)))
+    )
+    found = users.select("campaign_id", F.inline(parts)).groupBy("campaign_id", "driver").agg(F.count(F.lit(1)).alias("users"), F.sum("change").alias("likes_change"))
+    frame = valid.select("campaign_id", F.explode(F.array(*map(F.lit, DRIVERS))).alias("driver"))
+    return frame.join(found, ["campaign_id", "driver"], "left").fillna(0, subset=["users", "likes_change"])

@@ -46,6 +46,20 @@ def running_counts(df: DataFrame, value: str, sides: dict[str, F.Column], by: Se
     )
 
 
+def numbered(df: DataFrame, by: Sequence[str], order: Sequence[F.Column]) -> DataFrame:
+    """Add ``number``, each row's place from 0 in the order of its group.
+
+    Rows are dealt out by ranges of that order, so a large group is numbered by many tasks.
+    """
+    ranged = materialize(df.repartitionByRange(*by, *order).withColumn("range", F.spark_partition_id()), "numbered")
+    earlier = Window.partitionBy(*by).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("range", *by).agg(F.count(F.lit(1)).alias("n"))
+    totals = totals.select("range", *by, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    place = F.row_number().over(Window.partitionBy("range", *by).orderBy(*order))
+    joined = join_null_safe(ranged.withColumn("place", place), totals, ["range", *by], "inner")
+    return joined.withColumn("number", F.col("place") + F.col("before") - 1).drop("range", "place", "before")
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
     """Linearly interpolated quantiles (NumPy's default rule) per group, exactly.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators import describe, impact, metrics
-from feedlens.operators.campaigns import label_campaign_days, valid_campaigns, validate_campaigns
+from feedlens.operators.campaigns import label_campaign_days, likes_drivers, valid_campaigns, validate_campaigns
 from feedlens.plans import daily, params
 from feedlens.plans.daily import action_frames, daily_metrics_job
 from feedlens.session import job_folder, materialize
@@ -54,6 +54,12 @@ def validate_campaigns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_campaigns(read_campaigns(spark, data_dir))
 
 
+def campaign_likes_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed each campaign's likes: users who came or left, viewing, or liking."""
+    clean, _ = action_frames(spark, data_dir)
+    return likes_drivers(clean, read_campaigns(spark, data_dir))
+
+
 def _modelled_series(spark, data_dir, pre=params.PRE_PERIOD, post=params.POST_PERIOD):
     impact.check_periods(pre, post)
     daily = daily_metrics_job(spark, data_dir)

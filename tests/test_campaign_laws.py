@@ -1,9 +1,14 @@
 """Laws the campaign impact outputs obey on the real tables."""
 
+import datetime as dt
+
 import pytest
 
+from feedlens.operators.cleaning import CLEAN_ACTIONS_DUCKDB_CTE
 from feedlens.plans import campaign
 
+from .conftest import duck_for
+
 
 @pytest.fixture(scope="module")
 def path(data_root):
@@ -76,3 +81,33 @@ def test_every_campaign_and_segment(spark, path):
                 k = round(pair["cumulative"]["actual"] / pair["average"]["actual"]) if pair["average"]["actual"] else None
                 if k:
                     assert pair["cumulative"]["predicted"] == pytest.approx(pair["average"]["predicted"] * k)
+
+
+def test_likes_drivers_match_a_count_by_user(spark, path):
+    rows = campaign.campaign_likes_drivers_job(spark, path).collect()
+    log = duck_for(path).execute(f"WITH {CLEAN_ACTIONS_DUCKDB_CTE} SELECT user_id, day, action FROM clean").df()
+    day = log["day"].dt.date
+    campaigns = spark.read.parquet(f"{path}/campaigns.parquet").collect()
+    assert len(rows) == 5 * len(campaigns)
+    for c in campaigns:
+        back = dt.timedelta(weeks=-(-((c["end_day"] - c["start_day"]).days + 1) // 7))
+        counts = {}
+        for k, (a, b) in enumerate([(c["start_day"] - back, c["end_day"] - back), (c["start_day"], c["end_day"])]):
+            for (user, action), n in log[(day >= a) & (day <= b)].groupby(["user_id", "action"]).size().items():
+                counts.setdefault(user, [0, 0, 0, 0])[2 * k + (action == "view")] = n
+        want = {d: [0, 0.0] for d in ("arrived", "left", "viewing", "liking", "unsplit")}
+        for l0, v0, l1, v1 in counts.values():
+            if not l0 + v0:
+                parts = {"arrived": l1}
+            elif not l1 + v1:
+                parts = {"left": -l0}
+            elif not v0 or not v1:
+                parts = {"unsplit": l1 - l0}
+            else:
+                parts = {"viewing": (v1 - v0) * (l0 / v0 + l1 / v1) / 2, "liking": (l1 / v1 - l0 / v0) * (v0 + v1) / 2}
+            for driver, change in parts.items():
+                want[driver][0] += 1
+                want[driver][1] += change
+        got = {r["driver"]: (r["users"], r["likes_change"]) for r in rows if r["campaign_id"] == c["campaign_id"]}
+        assert got == {d: (n, pytest.approx(x)) for d, (n, x) in want.items()}
+        assert sum(x for _, x in got.values()) == pytest.approx(sum(u[2] - u[0] for u in counts.values()))
