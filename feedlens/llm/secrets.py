@@ -22,24 +22,42 @@ FEATURES = ["length", "transitions", "digits", "capitals", "marks", "coverage",
 
 
 def candidates(docs: DataFrame, id: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
-    """Every word of 12 or more characters with a digit in it, stripped of quotes and marks
-    around it, with its number in the text, the three words before and the one after.
+    """Words that may be secrets, stripped of quotes and marks around them, with their number
+    in the text, the three words before and the one after.
 
+    These are all words of 12 or more characters with a digit, and whatever follows a
+    credential word and ``=`` or ``:``, with or without blanks between, however short.
     Null and empty texts have none. Returns ``id``, ``path``, ``word``, ``candidate``,
     ``before``, ``after``.
     """
     words = docs.select(F.col(id).alias("id"), F.col(path).cast("string").alias("path"), F.split(F.col(text), r"\s+").alias("words"))
+
+    def announced(k: Column) -> Column:
+        last, second = F.get("words", k - 1), F.get("words", k - 2)
+        names = lambda w: F.coalesce(w.rlike(f"(?i){SECRET_WORDS}"), F.lit(False))
+        return F.coalesce(last.endswith("=") | last.endswith(":"), F.lit(False)) & (names(last) | ((F.length(last) == 1) & names(second)))
+
     likely = F.filter(
-        F.transform("words", lambda w, k: F.when((F.length(w) >= MIN_LENGTH) & w.rlike("[0-9]"), k)),
+        F.transform("words", lambda w, k: F.when(((F.length(w) >= MIN_LENGTH) & w.rlike("[0-9]")) | _joined(w) | announced(k), k)),
         lambda k: k.isNotNull(),
     )
     found = words.withColumn("word", F.explode(likely))
-    bare = F.regexp_replace(F.get("words", F.col("word")), r"^[^A-Za-z0-9+/]+|[^A-Za-z0-9+/=]+$", "")
+    own = F.get("words", F.col("word"))
+    joined, split = _joined(own), "^([^=:]*[=:])(.*)$"
+    value = F.when(joined, F.regexp_extract(own, split, 2)).otherwise(own)
+    bare = F.regexp_replace(value, r"^[^A-Za-z0-9+/]+|[^A-Za-z0-9+/=]+$", "")
     first = F.greatest(F.col("word") - 3, F.lit(0))
     before = F.array_join(F.slice("words", first + 1, F.col("word") - first), " ")
+    before = F.when(joined, F.ltrim(F.concat_ws(" ", before, F.regexp_extract(own, split, 1)))).otherwise(before)
     after = F.coalesce(F.get("words", F.col("word") + 1), F.lit(""))
-    found = found.select("id", "path", "word", bare.alias("candidate"), before.alias("before"), after.alias("after"))
-    return found.where(F.length("candidate") >= MIN_LENGTH)
+    long = F.length("candidate") >= MIN_LENGTH
+    found = found.select("id", "path", "word", bare.alias("candidate"), before.alias("before"), after.alias("after"), (joined | announced(F.col("word"))).alias("named"))
+    return found.where(long | (F.col("named") & (F.col("candidate") != ""))).drop("named")
+
+
+def _joined(word: Column) -> Column:
+    """Whether a word holds a credential's name and its value, as in ``password=...``."""
+    return (word.contains("=") | word.contains(":")) & word.rlike(f"(?i)^[^=:]*({SECRET_WORDS})[^=:]*[=:].*[A-Za-z0-9+/]")
 
 
 def common_words(docs: DataFrame, text: str = "text", size: int = DICTIONARY_WORDS) -> list[str]:
@@ -72,19 +90,26 @@ def describe(findings: DataFrame, dictionary: list[str]) -> DataFrame:
     return findings.withColumns({name: value.cast("double") for name, value in features.items()})
 
 
-def train(labelled: DataFrame, dictionary: list[str], label: str = "label", limit: int = TRAINING_FINDINGS) -> PipelineModel:
+def train(labelled: DataFrame, dictionary: list[str], label: str = "label", limit: int = TRAINING_FINDINGS) -> PipelineModel | None:
     """Fit the forest on findings that were labelled 1 (a secret) or 0 (a false positive),
-    at most ``limit`` of them, drawn by a hash of their content. Both labels must occur."""
+    at most ``limit`` of them, drawn by a hash of their content. None without findings of
+    both kinds, from which nothing can be learned."""
     known = labelled.where(F.col(label).isin(0, 1)).withColumn("label", F.col(label).cast("double"))
     known = known.orderBy(F.xxhash64("candidate", "before", "after", "path"), "label").limit(limit)
+    if known.select("label").distinct().count() < 2:
+        return None
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
     forest = RandomForestClassifier(numTrees=40, maxDepth=8, seed=17)
     return PipelineModel([vectors, forest.fit(vectors.transform(describe(known, dictionary)))])
 
 
-def scan(docs: DataFrame, forest: PipelineModel, dictionary: list[str], id: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
+def scan(docs: DataFrame, forest: PipelineModel | None, dictionary: list[str], id: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
     """Every candidate of the documents with the forest's ``score`` (0 to 1) and whether it
-    is judged a ``secret``. Repeated rows are each reported; an empty table gives no rows."""
+    is judged a ``secret``. Without a forest every candidate is reported as a secret, with a
+    NULL score. Repeated rows are each reported; an empty table gives no rows."""
+    if forest is None:
+        found = candidates(docs, id, text, path)
+        return found.select(F.col("id").alias(id), "word", "candidate", "before", F.lit(None).cast("double").alias("score"), F.lit(True).alias("secret"))
     judged = forest.transform(describe(candidates(docs, id, text, path), dictionary))
     score = vector_to_array("probability")[1]
     return judged.select(F.col("id").alias(id), "word", "candidate", "before", score.alias("score"), (score >= 0.5).alias("secret"))

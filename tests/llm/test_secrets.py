@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from feedlens.llm.secrets import candidates, common_words, scan, train
 
 
@@ -14,6 +16,20 @@ def test_candidates_and_their_neighbours(make_docs):
     assert got == {1: (4, "abc123def456ghi", "set token =", "now"), 2: (0, "0123456789ab", "", "")}
 
 
+def test_short_and_all_letter_values_after_a_credential_word(make_docs):
+    """All credentials are made up."""
+    rows = [(1, "my password: hunter now"), (2, "PASSWORD = 'swordfish'"), (3, 'db_password="opensesame";'), (4, "note: plain = words"), (5, "secret:"), (6, "api_key : x7")]
+    got = {r.id: (r.candidate, r.before) for r in candidates(make_docs(rows), path="node").collect()}
+    assert got == {1: ("hunter", "my password:"), 2: ("swordfish", "PASSWORD ="), 3: ("opensesame", "db_password="), 6: ("x7", "api_key :")}
+
+
+def test_without_findings_of_both_kinds(spark, make_docs):
+    docs = make_docs([(1, "password: hunter"), (2, None)])
+    found = candidates(docs, path="node")
+    assert train(found.withColumn("label", F.lit(1)), []) is None and train(found.limit(0).withColumn("label", F.lit(1)), []) is None
+    assert [tuple(r)[2:] for r in scan(docs, None, [], path="node").collect()] == [("hunter", "password:", None, True)]
+
+
 def test_forest_removes_false_positives_on_new_texts(spark, make_docs):
     """All credentials, numbers and texts here are made up."""
     rng = random.Random(12)
