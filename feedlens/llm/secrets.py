@@ -9,6 +9,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.session import materialize
+
 MIN_LENGTH = 12
 DICTIONARY_WORDS = 300
 #: At most so many labelled findings are used to train the forest.
@@ -95,7 +97,8 @@ def train(labelled: DataFrame, dictionary: list[str], label: str = "label", limi
     at most ``limit`` of them, drawn by a hash of their content. None without findings of
     both kinds, from which nothing can be learned."""
     known = labelled.where(F.col(label).isin(0, 1)).withColumn("label", F.col(label).cast("double"))
-    known = known.orderBy(F.xxhash64("candidate", "before", "after", "path"), "label").limit(limit)
+    # A bounded table that the forest reads several times.
+    known = materialize(known.orderBy(F.xxhash64("candidate", "before", "after", "path"), "label").limit(limit), "secrets")
     if known.select("label").distinct().count() < 2:
         return None
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
