@@ -86,11 +86,12 @@ def daily_activity(actions: DataFrame, start, end, by: Sequence[str] = ()) -> Da
 
     ``actions`` must be clean (copies collapsed) since likes and views are counts.
     """
-    per_user = (
-        actions.where(in_date_range(start, end))
-        .groupBy(F.col("day"), *by, "user_id")
-        .agg(*_likes_views())
-    )
+    return activity_by_day(actions.where(in_date_range(start, end)), by)
+
+
+def activity_by_day(actions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`daily_activity` of every day that has an action."""
+    per_user = actions.groupBy("day", *by, "user_id").agg(*_likes_views())
     return per_user.groupBy("day", *by).agg(
         F.count(F.lit(1)).alias("dau"),
         F.sum("likes").alias("likes"),
