@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -25,9 +26,9 @@ _ODD = np.uint64(0xD6E8FEB86659FD93)
 # pair's count is the number of different words before it, or how often it begins a text.
 WORD = np.dtype([("count", "u8"), ("before", "u4"), ("after", "u8"), ("once", "u4"), ("twice", "u4"), ("more", "u4")])
 _SPREAD = 8  # parts that the triples around one middle word are dealt to
-_TRIPLES = "part int, words binary, places binary, n binary"
-_WORDS = "part int, word binary, facts binary"
+_TRIPLES = "part int, n_rows long, words binary, places binary, n binary"
 _TOTALS = "kind int, part int, n1 long, n2 long, n3 long, n4 long, items long, tokens long"
+_FILES = ("start", "key", "code", "value")
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -76,6 +77,36 @@ def _narrow(counts: np.ndarray) -> np.ndarray:
     return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
 
 
+def _save_table(path: str, keys: np.ndarray, values: np.ndarray) -> None:
+    """Write sorted hashes and a row of counts for each, in about six bytes a key.
+
+    Of a hash, the first 16 bits say in which run it lies (``start``) and the next 32 are its
+    key there; one lookup in many millions may take one hash for another. As few rows of
+    counts are different, each is stored once (``value``) and its number per key (``code``).
+    """
+    row = values if values.ndim == 1 else np.zeros(len(values), np.uint64)
+    for column in values.T if values.ndim > 1 else ():
+        row = mix(row * _ODD + column.astype(np.uint64))
+    _, at, code = np.unique(row, return_index=True, return_inverse=True)
+    start = np.searchsorted(keys, np.arange(1 << 16, dtype=np.uint64) << np.uint64(48))
+    for name, array in zip(_FILES, (_narrow(np.append(start, len(keys))), (keys >> np.uint64(16)).astype(np.uint32), _narrow(code), values[at])):
+        _save(f"{path}.{name}.npy", array)
+
+
+def _find(start: np.ndarray, known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which hashes a stored table has, and where: a binary search in each one's run."""
+    run, rest = (keys >> np.uint64(48)).astype(np.int64), (keys >> np.uint64(16)).astype(np.uint32)
+    low, end = start[run].astype(np.int64), start[run + 1].astype(np.int64)
+    high = end.copy()
+    while len(going := np.flatnonzero(low < high)):
+        middle = (low[going] + high[going]) // 2
+        less = known[middle] < rest[going]
+        low[going[less]], high[going[~less]] = middle[less] + 1, middle[~less]
+    hit = np.flatnonzero(low < end)
+    hit = hit[known[low[hit]] == rest[hit]]
+    return hit, low[hit]
+
+
 def _totals(kind: int, part: int, counts: np.ndarray, n: int) -> pa.Table:
     few = [int((counts == k).sum()) for k in (1, 2, 3, 4)]
     return pa.table({c: pa.array([v], pa.int32() if k < 2 else pa.int64()) for k, (c, v) in enumerate(zip(("kind", "part", "n1", "n2", "n3", "n4", "items", "tokens"), (kind, part, *few, len(counts), n)))})
@@ -97,10 +128,11 @@ class LanguageModel:
 
     Workers map the files into memory, so they share one copy and read only what they look
     up. Each part of the triples, of their contexts (the first two words), of the pairs and of
-    the words is a file of its own.
+    the words has files of its own. A worker that doesn't see all of them fails.
     """
 
     folder: str
+    n_files: int
     triple_parts: int
     word_parts: int
     train_tokens: int
@@ -113,8 +145,12 @@ class LanguageModel:
 
     @cached_property
     def files(self) -> dict[str, np.ndarray]:
-        names = [f"{kind}-{k}" for kind, parts in (*((x, self.triple_parts) for x in ("triple", "context", "pair")), ("word", self.word_parts)) for k in range(parts)]
-        return {f"{n}.{x}": np.load(f"{self.folder}/{n}.{x}.npy", mmap_mode="r") for n in names for x in ("key", "value") if os.path.exists(f"{self.folder}/{n}.{x}.npy")}
+        names = [f"{kind}-{k}.{x}" for kind in ("triple", "context", "pair") for k in range(self.triple_parts) for x in _FILES]
+        names += [f"word-{k}.{x}" for k in range(self.word_parts) for x in ("key", "value")]
+        files = {n: np.load(f"{self.folder}/{n}.npy", mmap_mode="r") for n in names if os.path.exists(f"{self.folder}/{n}.npy")}
+        if len(files) != self.n_files:
+            raise FileNotFoundError(f"{self.folder} has {len(files)} of the model's {self.n_files} files")
+        return files
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k != "files"}
@@ -125,9 +161,14 @@ class LanguageModel:
             known = self.files.get(f"{kind}-{k}.key")
             if known is None or not len(places) or not len(known):
                 continue
-            at = np.minimum(np.searchsorted(known, keys[places]), len(known) - 1)
-            hit = known[at] == keys[places]
-            found[places[hit]] = self.files[f"{kind}-{k}.value"][at[hit]]
+            if kind == "word":
+                at = np.minimum(np.searchsorted(known, keys[places]), len(known) - 1)
+                hit = np.flatnonzero(known[at] == keys[places])
+                at = at[hit]
+            else:
+                hit, at = _find(self.files[f"{kind}-{k}.start"], known, keys[places])
+                at = self.files[f"{kind}-{k}.code"][at]
+            found[places[hit]] = self.files[f"{kind}-{k}.value"][at]
         return found
 
     def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
@@ -173,8 +214,9 @@ def train(docs: DataFrame, text: str = "text") -> LanguageModel:
     """Count every three neighbouring tokens in the documents and write the model.
 
     Nulls count as empty texts. Triples are summed within each task first, so a frequent one
-    is sent once per piece of text, as places in a list of the piece's words. The files are written below ``spark.checkpoint.dir``,
-    which must be a path that workers can open; nothing but totals reaches the driver.
+    is sent once per piece of text, as places in a list of the piece's words. The files are written
+    below ``spark.checkpoint.dir``, which must be a path that workers can open; nothing but
+    totals reaches the driver.
     """
     spark = docs.sparkSession
     place = urlparse(job_folder(spark, "language_model"))
@@ -189,26 +231,28 @@ def train(docs: DataFrame, text: str = "text") -> LanguageModel:
             token, before, begins = tokens(piece.column("text"))
             earlier = _earlier(before, begins)
             _, at, n = np.unique(mix(mix(earlier * _ODD + before) * _ODD + token), return_index=True, return_counts=True)
-            at, n = at[order := np.argsort(before[at], kind="stable")], n[order].astype(np.uint32)
+            order = np.lexsort((token[at], before[at]))  # neighbours are alike, so they compress well
+            at, n = at[order], n[order]
             data = []
             for k, p in enumerate(_split(_part(before[at], token[at], triple_parts), triple_parts)):
                 if len(p):
                     words, places = np.unique(np.concatenate([x[at[p]] for x in (earlier, before, token)]), return_inverse=True)
-                    data.append((k, words.tobytes(), _narrow(places).tobytes(), n[p].tobytes()))
-            columns = list(zip(*data)) or [()] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(x, pa.binary()) for x in columns[1:])], ["part", "words", "places", "n"])
+                    data.append((k, len(p), words.tobytes(), *(zlib.compress(_narrow(x).tobytes(), 1) for x in (places, n[p]))))
+            columns = list(zip(*data)) or [()] * 5
+            kinds = (pa.int32(), pa.int64(), *[pa.binary()] * 3)
+            yield pa.RecordBatch.from_arrays([pa.array(*x) for x in zip(columns, kinds)], ["part", "n_rows", "words", "places", "n"])
 
     def merge_triples(key: tuple, table: pa.Table) -> pa.Table:
-        part, sent = key[0].as_py(), []
-        for words, places, n in zip(*(table.column(c).to_pylist() for c in ("words", "places", "n"))):
-            places = np.frombuffer(places, f"u{len(places) // (3 * len(n) // 4)}")
-            sent.append(np.frombuffer(words, np.uint64)[places].reshape(3, -1))
+        part, sent, times = key[0].as_py(), [], []
+        for rows, words, *packed in zip(*(table.column(c).to_pylist() for c in ("n_rows", "words", "places", "n"))):
+            places, n = map(zlib.decompress, packed)
+            sent.append(np.frombuffer(words, np.uint64)[np.frombuffer(places, f"u{len(places) // (3 * rows)}")].reshape(3, -1))
+            times.append(np.frombuffer(n, f"u{len(n) // rows}").astype(np.int64))
         earlier, first, second = np.concatenate(sent, axis=1)
-        n = np.frombuffer(b"".join(table.column("n").to_pylist()), np.uint32)
+        n = np.concatenate(times)
 
         def save(kind: str, keys: np.ndarray, values: np.ndarray) -> None:
-            _save(f"{folder}/{kind}-{part}.key.npy", keys)
-            _save(f"{folder}/{kind}-{part}.value.npy", _narrow(values))
+            _save_table(f"{folder}/{kind}-{part}", keys, values)
 
         keys = mix(mix(earlier * _ODD + first) * _ODD + second)
         _, at = np.unique(keys, return_index=True)
@@ -234,13 +278,18 @@ def train(docs: DataFrame, text: str = "text") -> LanguageModel:
         for name, own in (("once", n == 1), ("twice", n == 2), ("more", n > 2)):
             facts[name] = np.bincount(left[own], minlength=len(words))
         parts = [(k, p) for k, p in enumerate(_split((words % np.uint64(word_parts)).astype(np.int64), word_parts)) if len(p)]
-        totals = pa.concat_tables([_totals(0, part, n, int(n.sum())), _totals(2, part, triples, int(triples.sum()))])
-        sent = pa.table({"part": pa.array([k for k, _ in parts], pa.int32()), "word": [words[p].tobytes() for _, p in parts], "facts": [facts[p].tobytes() for _, p in parts]})
-        return pa.concat_tables([sent, totals.drop(["part"])], promote_options="default").select(["part", "word", "facts", *totals.drop(["part"]).column_names])
+        # The totals travel with the words of some part, so that one job counts everything.
+        totals = pa.concat_tables([_totals(0, part % word_parts, n, int(n.sum())), _totals(2, part % word_parts, triples, int(triples.sum()))])
+        sent = pa.table({"part": pa.array([k for k, _ in parts], pa.int32()), "word": [words[p].tobytes() for _, p in parts], "facts": [zlib.compress(facts[p].tobytes(), 1) for _, p in parts]})
+        return pa.concat_tables([totals, sent], promote_options="default")
 
     def merge_words(key: tuple, table: pa.Table) -> pa.Table:
-        words = np.frombuffer(b"".join(table.column("word").to_pylist()), np.uint64)
-        facts = np.frombuffer(b"".join(table.column("facts").to_pylist()), WORD)
+        sent = table.filter(table.column("kind").is_null())
+        totals = table.filter(table.column("kind").is_valid()).drop(["word", "facts"])
+        if not sent.num_rows:
+            return totals
+        words = np.frombuffer(b"".join(sent.column("word").to_pylist()), np.uint64)
+        facts = np.frombuffer(b"".join(map(zlib.decompress, sent.column("facts").to_pylist())), WORD)
         merged = None
         for name in WORD.names:
             found, values = _sums(words, facts[name].astype(np.int64))
@@ -249,20 +298,21 @@ def train(docs: DataFrame, text: str = "text") -> LanguageModel:
         _save(f"{folder}/word-{key[0].as_py()}.key.npy", found)
         _save(f"{folder}/word-{key[0].as_py()}.value.npy", merged)
         real = merged[found != BEGIN]
-        return _totals(1, key[0].as_py(), real["before"], int(real["count"].sum()))
+        return pa.concat_tables([totals, _totals(1, key[0].as_py(), real["before"], int(real["count"].sum()))])
 
     os.makedirs(folder, exist_ok=True)
     counted = docs.select(F.col(text).alias("text")).mapInArrow(count, _TRIPLES)
-    merged = counted.groupBy("part").applyInArrow(merge_triples, f"{_WORDS}, kind int, n1 long, n2 long, n3 long, n4 long, items long, tokens long").persist()
-    of_pairs, of_triples = (merged.where(f"kind = {kind}").select(*(F.sum(c).alias(c) for c in ("n1", "n2", "n3", "n4", "items"))).first() for kind in (0, 2))
-    of_words = merged.where("kind IS NULL").select("part", "word", "facts").groupBy("part").applyInArrow(merge_words, _TOTALS)
-    of_words = of_words.select(*(F.sum(c).alias(c) for c in ("n1", "n2", "n3", "n4", "items", "tokens"))).first()
-    merged.unpersist()
-    few = lambda row: [row[f"n{k}"] or 0 for k in (1, 2, 3, 4)]
-    pairs, vocabulary, cut = of_pairs["items"] or 0, of_words["items"] or 0, discounts(*few(of_words))
+    merged = counted.groupBy("part").applyInArrow(merge_triples, f"{_TOTALS}, word binary, facts binary")
+    sums = merged.groupBy("part").applyInArrow(merge_words, _TOTALS).groupBy("kind")
+    sums = sums.agg(F.count(F.lit(1)).alias("parts"), *(F.sum(c).alias(c) for c in ("n1", "n2", "n3", "n4", "items", "tokens"))).collect()
+    none = dict.fromkeys(("parts", "n1", "n2", "n3", "n4", "items", "tokens"), 0)
+    of_pairs, of_words, of_triples = (next((r.asDict() for r in sums if r.kind == kind), none) for kind in range(3))
+    n_files = 3 * len(_FILES) * of_triples["parts"] + 2 * of_words["parts"]
+    few = lambda row: [row[f"n{k}"] for k in (1, 2, 3, 4)]
+    pairs, vocabulary, cut = of_pairs["items"], of_words["items"], discounts(*few(of_words))
     rare = few(of_words)
     taken = cut[1] * rare[0] + cut[2] * rare[1] + cut[3] * (vocabulary - rare[0] - rare[1])
-    return LanguageModel(folder, triple_parts, word_parts, of_words["tokens"] or 0, vocabulary, pairs, discounts(*few(of_triples)), discounts(*few(of_pairs)), cut, taken / pairs if pairs else 1.0)
+    return LanguageModel(folder, n_files, triple_parts, word_parts, of_words["tokens"], vocabulary, pairs, discounts(*few(of_triples)), discounts(*few(of_pairs)), cut, taken / pairs if pairs else 1.0)
 
 
 def score(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

@@ -2,6 +2,7 @@ import math
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -74,3 +75,10 @@ def test_tokens_and_empty_training(make_docs):
     assert begins.tolist() == [0, 3, 4, 5, 7] and token[1] == token[5] and np.array_equal(before[1:3], token[:2])
     row = score(make_docs([(1, "a b")]), train(make_docs([]))).first()
     assert (row.n_tokens, row.n_known, row.base_score, row.score) == (3, 0, 0, 0)
+
+
+def test_a_missing_model_file_is_an_error(make_docs):
+    model = train(make_docs([(1, "a b c a b")]))
+    assert model.score(pa.array(["a b"]))["n_known"].tolist() == [3]
+    with pytest.raises(FileNotFoundError):
+        replace(model, folder=f"{model.folder}-elsewhere").score(pa.array(["a b"]))
