@@ -16,6 +16,8 @@ from feedlens.llm.vectors import pieces, text_bytes
 Q = 8
 MAX_EDITS = 0.1  # of an item's letters and digits
 SHORTEST = 20  # letters and digits; a shorter item can't be told from chance
+PART = 50  # letters and digits of an item that count as a leak without the rest, about ten words
+PART_EDITS = 0.04  # of a part's letters and digits
 BLOCK_BYTES = 1 << 22  # benchmark text that is searched for in one pass
 
 # Only letters, digits and what lies beyond ASCII count; A-Z become small.
@@ -52,20 +54,33 @@ def least_edits(item: np.ndarray, region: np.ndarray, band: int) -> tuple[int, i
     return int(row[best]), min(best + len(item), len(region))
 
 
+def item_letters(text: str) -> np.ndarray:
+    """The letters and digits of an item, small."""
+    data, _ = text_bytes(pa.array([text], pa.string()))
+    return _LOWER[data[_COUNTS[data]]]
+
+
 class ItemIndex:
-    """The q-grams of a block of benchmark items, for searching texts of any length."""
+    """The q-grams of a block of benchmark items, for searching texts of any length.
+
+    Items of more than ``PART`` letters and digits are also searched for in parts of that size
+    that overlap by half, so a text that holds half as much again of an item holds a part.
+    """
 
-    def __init__(self, items: list[tuple[object, str]]):
-        found = []
+    def __init__(self, items: list[tuple[object, str]], shortest: int = SHORTEST):
+        self.ids, self.letters, owners, whole = [], [], [], []
         for item, text in items:
-            data, _ = text_bytes(pa.array([text], pa.string()))
-            letters = _LOWER[data[_COUNTS[data]]]
-            if len(letters) >= SHORTEST:
-                found.append((item, letters))
-        self.ids = [item for item, _ in found]
-        self.letters = [letters for _, letters in found]
+            letters = item_letters(text)
+            if len(letters) < max(Q, shortest):
+                continue
+            starts = {*range(0, len(letters) - PART, PART // 2), len(letters) - PART} if len(letters) > PART else ()
+            self.letters += [letters, *(letters[k : k + PART] for k in sorted(starts))]
+            owners += [len(self.ids)] * (1 + len(starts))
+            whole += [True, *[False] * len(starts)]
+            self.ids.append(item)
+        self.owner, self.whole = np.array(owners, np.int64), np.array(whole, bool)
         sizes = np.array([len(x) for x in self.letters], np.int64)
-        self.edits = np.minimum((sizes * MAX_EDITS).astype(np.int64), (sizes - Q) // Q)
+        self.edits = np.minimum((sizes * np.where(self.whole, MAX_EDITS, PART_EDITS)).astype(np.int64), (sizes - Q) // Q)
         # The q-gram lemma: one edit destroys at most q of an item's q-grams.
         self.needed = sizes - Q + 1 - Q * self.edits
         codes = [grams(x) for x in self.letters]
@@ -77,8 +92,9 @@ class ItemIndex:
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[self.codes * _SPREAD >> np.uint64(64 - _FILTER_BITS)] = True
 
-    def search(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int, int, int]]:
-        """(row, item number, edits, first byte, last byte + 1) of each item a row holds."""
+    def search(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, bool, int, int, int]]:
+        """(row, item number, whether whole, edits, first byte, last byte + 1) of each item that
+        a row holds, or of the best part of it."""
         at = np.flatnonzero(_COUNTS[data])
         letters = _LOWER[data[at]]
         if len(letters) < Q or not self.ids:
@@ -115,26 +131,33 @@ class ItemIndex:
                 if found <= edits and found < best.get((row, k), (edits + 1,))[0]:
                     _, back = least_edits(own[::-1], region[:end][::-1], 0 if not found else edits)
                     best[row, k] = (found, int(at[start + end - back]), int(at[start + end - 1]) + 1)
-        return [(row, k, edits, a - int(offsets[row]), b - int(offsets[row])) for (row, k), (edits, a, b) in sorted(best.items())]
+        held: dict[tuple[int, int], tuple[bool, int, int, int]] = {}
+        for (row, k), (edits, a, b) in best.items():
+            # Whole items come before parts, then those with fewer edits, then earlier ones.
+            own = (not self.whole[k], edits, a - int(offsets[row]), b - int(offsets[row]))
+            held[row, int(self.owner[k])] = min(own, held.get((row, int(self.owner[k])), own))
+        return [(row, k, not part, *where) for (row, k), (part, *where) in sorted(held.items())]
 
 
-def _indexes(benchmark: DataFrame, item: str, text: str) -> Iterator[Broadcast]:
+def _indexes(benchmark: DataFrame, item: str, text: str, shortest: int) -> Iterator[Broadcast]:
     """The benchmark's items, in blocks of bounded size, each sent to the workers."""
     items = benchmark.select(F.col(item).alias("item"), F.col(text).alias("text")).where("text IS NOT NULL").distinct()
     blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
-        yield benchmark.sparkSession.sparkContext.broadcast(ItemIndex([(r["item"], r["text"]) for r in own]))
+        yield benchmark.sparkSession.sparkContext.broadcast(ItemIndex([(r["item"], r["text"]) for r in own], shortest))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
-    """Benchmark items that documents contain, whole and with at most a tenth of their
-    letters and digits edited; case, white space and punctuation don't count.
+def find_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text", shortest: int = SHORTEST) -> DataFrame:
+    """Benchmark items that documents contain: whole, with at most a tenth of their letters
+    and digits edited, or a part of 50 letters and digits with at most 2 of them edited. Any
+    unchanged stretch of 75 holds such a part. Case, white space and punctuation don't count.
 
-    Returns per document and item: the id, the item's id, ``edits`` and the bytes from
-    ``start`` to ``end`` of its best occurrence. The benchmark is searched for in blocks of
-    bounded size, each in one pass over the whole texts. Null and empty texts hold nothing,
-    and neither do items of under 20 letters and digits. Repeated rows are each reported;
+    Returns per document and item: the id, the item's id, ``whole``, ``edits`` and the bytes
+    from ``start`` to ``end`` of its best occurrence, or of its best part if it isn't there
+    whole. The benchmark is searched for in blocks of bounded size, each in one pass over the
+    whole texts. Null and empty texts hold nothing. Items of under ``shortest`` letters and
+    digits aren't searched for; ``short_items`` lists them. Repeated rows are each reported;
     empty tables give no rows.
     """
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
@@ -145,20 +168,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text:
             for piece in pieces(batches):
                 found = index.value.search(*text_bytes(piece.column("text")))
                 if found:
-                    at, items, *numbers = zip(*found)
-                    columns = [piece.column("id").take(pa.array(at)), pa.array([index.value.ids[k] for k in items])]
-                    yield pa.RecordBatch.from_arrays(columns + [pa.array(n, pa.int64()) for n in numbers], ["id", "item", "edits", "start", "end"])
+                    at, items, whole, *numbers = zip(*found)
+                    columns = [piece.column("id").take(pa.array(at)), pa.array([index.value.ids[k] for k in items]), pa.array(map(bool, whole), pa.bool_())]
+                    yield pa.RecordBatch.from_arrays(columns + [pa.array(n, pa.int64()) for n in numbers], ["id", "item", "whole", "edits", "start", "end"])
 
-        return rows.mapInArrow(search, f"id {kind}, item {item_kind}, edits long, start long, end long")
+        return rows.mapInArrow(search, f"id {kind}, item {item_kind}, whole boolean, edits long, start long, end long")
 
-    leaks = reduce(DataFrame.union, map(one_pass, _indexes(benchmark, item, item_text)))
+    leaks = reduce(DataFrame.union, map(one_pass, _indexes(benchmark, item, item_text, shortest)))
     return leaks.withColumnsRenamed({"id": id, "item": item})
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
-    """The documents, with all their columns, that hold no benchmark item as ``find_leaks``
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text", shortest: int = SHORTEST) -> DataFrame:
+    """The documents, with all their columns, that hold no benchmark item or part of one as ``find_leaks``
     would report it. Rows are judged one by one, so ids don't matter."""
-    for index in _indexes(benchmark, item, item_text):
+    for index in _indexes(benchmark, item, item_text, shortest):
 
         def clean(batches: Iterator[pa.RecordBatch], index: Broadcast = index) -> Iterator[pa.RecordBatch]:
             for piece in pieces(batches, text):
@@ -170,6 +193,12 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item:
     return docs
 
 
+def short_items(benchmark: DataFrame, item_text: str = "text", shortest: int = SHORTEST) -> DataFrame:
+    """The benchmark's rows that are too short to be searched for, nulls included."""
+    letters = F.udf(lambda text: len(item_letters(text)), "int")
+    return benchmark.where(F.coalesce(letters(F.coalesce(item_text, F.lit(""))) < max(Q, shortest), F.lit(True)))
+
+
 def leaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which benchmark items each document contains, and where."""
     return find_leaks(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))

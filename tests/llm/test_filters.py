@@ -3,7 +3,7 @@ import random
 import pytest
 from tests.llm.conftest import words
 
-from feedlens.llm.decontamination import drop_leaks, find_leaks
+from feedlens.llm.decontamination import drop_leaks, find_leaks, short_items
 from feedlens.llm.language import identify, profiles
 from feedlens.llm.quality import score, train
 from feedlens.llm.repeated_lines import drop_repeated_lines
@@ -28,14 +28,28 @@ def test_leaks_are_found_whole_and_edited(spark, make_docs):
     rows += [(k, text(300)) for k in range(50, 60)] + [(60, None), (61, ""), (None, items[59][1])]
     docs = make_docs(rows)
     leaks = find_leaks(docs, benchmark).collect()
-    assert {(r.doc_id, r.item_id) for r in leaks} == {(k, k) for k in range(40)} | {(None, 59)}
+    assert {(r.doc_id, r.item_id) for r in leaks if r.whole} == {(k, k) for k in range(40)} | {(None, 59)}
+    assert {(r.doc_id, r.item_id) for r in leaks if not r.whole} == {(k, k) for k in range(40, 50)}
     for r in leaks:
         if r.doc_id is not None and r.doc_id < 20:
             held = dict(rows)[r.doc_id].encode()[r.start : r.end].decode()
             assert r.edits == 0 and held.lower() == items[r.item_id][1]
-    assert sorted(r.doc_id for r in drop_leaks(docs, benchmark).collect()) == list(range(40, 62))
+    assert sorted(r.doc_id for r in drop_leaks(docs, benchmark).collect()) == list(range(50, 62))
     assert drop_leaks(docs, benchmark).columns == docs.columns
     assert find_leaks(docs, benchmark.limit(0)).count() == 0 == find_leaks(docs.limit(0), benchmark).count()
+    assert sorted(r.item_id for r in short_items(benchmark).collect()) == [60, 61, 62]
+
+
+def test_any_stretch_of_75_letters_of_an_item_is_a_leak(spark, make_docs):
+    rng = random.Random(9)
+    item = "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(333))
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    rows = [(k, f"{'.'.join(words(rng, 30))} {item[k : k + 75]} {' '.join(words(rng, 30))}") for k in range(259)]
+    rows += [(1000 + k, f"{' '.join(words(rng, 30))} {item[k : k + 40]}") for k in range(0, 290, 10)]
+    leaks = find_leaks(make_docs(rows), benchmark).collect()
+    assert sorted(r.doc_id for r in leaks) == list(range(259))
+    texts = dict(rows)
+    assert all(r.edits == 0 and texts[r.doc_id][r.start : r.end] in item and r.end - r.start == 50 for r in leaks)
 
 
 def plain_runs(rows, least):
