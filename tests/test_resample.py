@@ -85,7 +85,7 @@ def test_aa_test_job_on_data(spark, data_root):
 def test_empty_arm_fails(spark):
     units = _units(spark, {2: 10})
     with pytest.raises(ValueError):
-        aa._checked_sizes(units, (2, 3))
+        aa.checked_sizes(units, (2, 3))
 
 
 def test_power_grows_with_the_lift(spark, data_root):
