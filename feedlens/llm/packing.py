@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -20,22 +22,59 @@ END_ID = 1
 MAX_TOKENS, MAX_SEGMENTS = 2048, 64
 POOL = 4000  # pieces that wait for a place at a time
 FULL_ENOUGH = 0.99
-_REMEMBERED_BYTES = 48 << 20
-_ENTRY_BYTES = 200  # what a remembered word takes beside its ids
+_REMEMBERED_BYTES = 40 << 20
+_TEXT_BYTES = 1 << 20  # text handled at a time
+_AT_ONCE = 5000  # words encoded at a time; the tokenizer's own results are large
 
 
 class WordEncoder:
     """Token ids of texts, by a byte-level BPE tokenizer that encodes each word once.
 
     Byte-level tokens never span the place where white space follows a word, so texts are
-    cut there and the ids of each distinct piece are kept, up to a limit in bytes.
+    cut there and the ids of each distinct piece are kept, up to a limit in bytes; beyond it,
+    those that came only once go. They lie in arrays: all ids end to end, and the pieces'
+    hashes in order with the number of each.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each worker its core
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[int, bytes] = {}
-        self.size = 0
+        self.known, self.number, self.again = np.zeros(0, np.uint64), np.zeros(0, np.uint32), np.zeros(0, bool)
+        self.until, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
+
+    def _size(self) -> int:
+        return sum(x.nbytes for x in (self.known, self.number, self.again, self.until, self.ids))
+
+    def _forget(self) -> None:
+        """Keep the words that came again since this was last done, or none if they are too many."""
+        kept = self.again[self.number]
+        if 2 * kept.sum() > len(kept):
+            kept[:] = False
+        ids, until = self._ids_of(self.number[kept])
+        self.known, self.ids, self.until = self.known[kept], ids, until
+        self.number, self.again = np.arange(len(self.known), dtype=np.uint32), np.zeros(len(self.known), bool)
+
+    def _ids_of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words end to end, and where each word's begin and the last end."""
+        begins = self.until[numbers]
+        sizes = self.until[numbers.astype(np.int64) + 1] - begins
+        until = np.concatenate([np.zeros(1, np.int64), np.cumsum(sizes)])
+        return self.ids[np.arange(until[-1]) + np.repeat(begins - until[:-1], sizes)], until
+
+    def _learn(self, words: np.ndarray, texts: Iterator[str]) -> None:
+        """Add words, given by their hashes in order, with the ids of their texts."""
+        sizes, found = array("q"), array("I")
+        while some := list(islice(texts, _AT_ONCE)):
+            for encoded in self.tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids = encoded.ids
+                sizes.append(len(ids))
+                found.extend(ids)
+        places = np.searchsorted(self.known, words)
+        self.number = np.insert(self.number, places, np.arange(len(words), dtype=np.uint32) + np.uint32(len(self.known)))
+        self.known = np.insert(self.known, places, words)
+        self.again = np.append(self.again, np.zeros(len(words), bool))
+        self.until = np.concatenate([self.until, self.until[-1] + np.cumsum(np.array(sizes, np.int64))])
+        self.ids = np.concatenate([self.ids, np.array(found, np.uint32)])
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
         if not len(data):
@@ -49,25 +88,25 @@ class WordEncoder:
         starts = np.flatnonzero(first)
         ends = np.append(starts[1:], len(data))
         words, at, back = np.unique(span_hashes(data, starts), return_index=True, return_inverse=True)
-        words = words.tolist()
-        if self.size > _REMEMBERED_BYTES:
-            self.known, self.size = {}, 0
-        new = [(word, k) for word, k in zip(words, at.tolist()) if word not in self.known]
-        texts = [data[starts[k] : ends[k]].tobytes().decode() for _, k in new]
-        for (word, _), found in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            self.known[word] = array("I", found.ids).tobytes()
-            self.size += _ENTRY_BYTES + 4 * len(found.ids)
-        pieces_ids = [self.known[word] for word in words]
-        sizes = np.fromiter(map(len, pieces_ids), np.int64, len(words)) // 4
-        begins = np.cumsum(sizes) - sizes
-        own = sizes[back]
-        until = np.concatenate([[0], np.cumsum(own)])
-        places = np.arange(until[-1]) + np.repeat(begins[back] - until[:-1], own)
-        ids = np.frombuffer(b"".join(pieces_ids), np.uint32)[places]
+        if self._size() > _REMEMBERED_BYTES:
+            self._forget()
+        places = np.searchsorted(self.known, words)
+        old = np.searchsorted(self.known, words, "right") > places
+        self.again[self.number[places[old]]] = True
+        new = np.flatnonzero(~old)
+        if len(new):
+            self._learn(words[new], (data[starts[k] : ends[k]].tobytes().decode() for k in at[new].tolist()))
+        ids, until = self._ids_of(self.number[np.searchsorted(self.known, words)][back])
         cut = until[np.searchsorted(starts, offsets)]
         return [ids[a:b] for a, b in zip(cut[:-1], cut[1:])]
 
 
+@lru_cache(maxsize=1)
+def _worker_encoder(definition: str) -> WordEncoder:
+    """The encoder that a worker keeps, with the words it knows, for its next tasks."""
+    return WordEncoder(definition)
+
+
 def cuts(tokens: int, prompt: int, max_tokens: int, max_loss: int) -> Iterator[tuple[int, int]]:
     """Cut an example into pieces that each keep both limits; only what follows the first
     ``prompt`` tokens bears loss."""
@@ -137,7 +176,7 @@ def pack(
     limits = np.array([max_tokens, max_segments, max_loss], np.int64)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition.value)
+        encoder = _worker_encoder(definition.value)
         sequence = TaskContext.get().partitionId() << 40
         waiting: list[tuple] = []
 
@@ -166,7 +205,7 @@ def pack(
             return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), fields)], schema=pa.schema(fields))
 
         fields = None
-        for piece in pieces(batches):
+        for piece in pieces(batches, size=_TEXT_BYTES):
             fields = fields or [pa.field("id", piece.schema.field("id").type)] + [
                 pa.field(n, pa.binary() if n == "ids" else pa.int64()) for n in ("start", "length", "ids", "doc_tokens", "sequence_id", "offset")
             ]

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from feedlens.llm import packing
 from feedlens.llm.packing import END_ID, WordEncoder, cuts, fill, pack
 from feedlens.llm.vectors import text_bytes
 
@@ -25,6 +26,36 @@ def test_word_wise_ids_equal_those_of_the_whole_text():
     assert [g.tolist() for g in got] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+class Counting:
+    """A tokenizer that notes how many texts it was given."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.texts = tokenizer, 0
+
+    def encode_batch_fast(self, texts, **options):
+        self.texts += len(texts)
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+
+def test_many_words_are_encoded_once():
+    encoder = WordEncoder(open(FILE, encoding="utf-8").read())
+    encoder.tokenizer = counting = Counting(encoder.tokenizer)
+    texts = [" ".join(f"w{k}" for k in range(start, start + 50_000)) for start in range(0, 300_000, 50_000)]
+    first, second = ([encoder.encode(*text_bytes(pa.array([text])))[0].tolist() for text in texts] for _ in range(2))
+    assert first == second and counting.texts == 300_000
+
+
+def test_ids_stay_right_when_words_are_forgotten(monkeypatch):
+    monkeypatch.setattr(packing, "_REMEMBERED_BYTES", 20_000)
+    encoder, whole, sizes = WordEncoder(open(FILE, encoding="utf-8").read()), Tokenizer.from_file(FILE), []
+    for start in range(0, 3000, 100):
+        texts = odd_texts()[start : start + 100] + [f"again and again {start}"]
+        got = encoder.encode(*text_bytes(pa.array(texts)))
+        assert [g.tolist() for g in got] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+        sizes.append(len(encoder.known))
+    assert any(0 < b < a for a, b in zip(sizes, sizes[1:]))
+
+
 def test_sequences_keep_every_limit_and_every_token(make_docs):
     rng = random.Random(8)
     rows = [(k, " ".join(rng.choices(["one", "two", "three"], k=rng.choice([1, 30, 400, 3000])))) for k in range(150)] + [(150, None), (151, ""), (7, "one"), (7, "one")]
