@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -146,6 +147,12 @@ class Aligner:
         return counts, written, text, ids[0][at_a] * self.second + ids[1][at_b]
 
 
+@lru_cache(maxsize=1)
+def _worker_aligner(definition: str, model: bytes) -> Aligner:
+    """The aligner that a worker keeps, with the words it knows, for its next tasks."""
+    return Aligner(definition, model)
+
+
 def _counted(rows: np.ndarray, pairs: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct pairs of each row in order, and how often each occurs there."""
     order = np.lexsort((pairs, rows))
@@ -185,7 +192,7 @@ def alignments(docs: DataFrame, tokenizer_file: str, model_file: str, id: str =
     files = context.broadcast((Path(tokenizer_file).read_text(encoding="utf-8"), Path(model_file).read_bytes()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(*files.value)
+        aligner = _worker_aligner(*files.value)
         block = TaskContext.get().partitionId() << 32
         for piece in pieces(batches):
             count = piece.num_rows
