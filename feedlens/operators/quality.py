@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import VALID_ACTIONS, event_day, normalized_action, trim_ws
+from feedlens.functions.columns import VALID_ACTIONS, event_day, group_dealt, normalized_action, trim_ws
 from feedlens.operators.cleaning import ACTION_COLUMNS
 
 LATE_AFTER_SECONDS = 3600
@@ -29,7 +29,7 @@ def copy_groups(raw: DataFrame, normalise: bool = True) -> DataFrame:
     df = raw.withColumn("_nonstd", F.when(norm.isin(*VALID_ACTIONS) & (F.col("action") != norm), 1).otherwise(0))
     if normalise:
         df = df.withColumns({"action": norm, "city": trim_ws("city")})
-    return df.groupBy(*ACTION_COLUMNS).agg(
+    return group_dealt(df, ACTION_COLUMNS).agg(
         F.count(F.lit(1)).alias("records"),
         F.min("ingest_time").alias("first_ingest"),
         F.sum("_nonstd").alias("nonstandard"),
