@@ -13,3 +13,7 @@ def _groups_after_dealing(df) -> bool:
 
 def test_daily_health(spark, data_root):
     assert _groups_after_dealing(quality.feed_quality_daily(read_feed_actions(spark, f"{data_root}/sf0.001")))
+
+
+def test_delay_quantiles(spark, data_root):
+    assert _groups_after_dealing(approx.delay_quantiles_approx_job(spark, f"{data_root}/sf0.001"))
