@@ -17,3 +17,10 @@ def test_daily_health(spark, data_root):
 
 def test_delay_quantiles(spark, data_root):
     assert _groups_after_dealing(approx.delay_quantiles_approx_job(spark, f"{data_root}/sf0.001"))
+
+
+def test_clean_actions(spark, data_root):
+    raw = read_feed_actions(spark, f"{data_root}/sf0.001")
+    copied = raw.union(raw.orderBy("time", "user_id").limit(1).crossJoin(spark.range(5000)).drop("id"))
+    assert _groups_after_dealing(cleaning.clean_actions(raw))
+    assert cleaning.clean_actions(copied).count() == cleaning.clean_actions(raw).count()
