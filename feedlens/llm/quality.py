@@ -111,18 +111,29 @@ def fit(rows: pd.DataFrame, epochs: int = 8, rate: float = 5.0, seed: int = 11)
     return QualityModel(embeddings, output, bias)
 
 
+def _fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The parts of the model that :func:`fit` makes of all ``batches`` together, as bytes."""
+    parts = [batch.to_pandas() for batch in batches]
+    rows = pd.concat(parts) if parts else pd.DataFrame({"label": [], "buckets": [], "weights": []})
+    model = fit(rows.sort_values(["label", "buckets"]))
+    yield pa.RecordBatch.from_pydict({name: [getattr(model, name).tobytes()] for name in ("embeddings", "output", "bias")})
+
+
 def train(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "quality", limit: int = TRAINING_DOCUMENTS) -> QualityModel:
     """Fit a model on at most ``limit`` labelled documents, drawn by a hash of their id.
 
     Labels other than 0 and 1, and labels without a document, are left out. The sample's
     features have a fixed greatest size each, so fitting takes the same memory at any scale.
+    It is done in a task: only the finished model, of two megabytes, reaches the driver.
     """
     drawn = labels.where(F.col(label).isin(0, 1)).select(F.col(id).alias("id"), F.col(label).cast("int").alias("label"))
     drawn = drawn.orderBy(F.xxhash64("id"), "id", "label").limit(limit)
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(F.broadcast(drawn), "id").select("id", "label", "text")
     rows = rows.orderBy(F.xxhash64("id", "text"), "label").limit(limit)
     features = rows.select("label", "text").mapInArrow(_features, "label int, buckets binary, weights binary")
-    return fit(features.toPandas().sort_values(["label", "buckets"]))
+    found = features.coalesce(1).mapInArrow(_fitted, "embeddings binary, output binary, bias binary").first()
+    embeddings, output, bias = (np.frombuffer(part, np.float32) for part in found)
+    return QualityModel(embeddings.reshape(BUCKETS, DIMENSIONS), output.reshape(DIMENSIONS, 2), bias)
 
 
 def score(docs: DataFrame, model: QualityModel, text: str = "text", into: str = "score") -> DataFrame:

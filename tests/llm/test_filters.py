@@ -3,6 +3,7 @@ import random
 import pytest
 from tests.llm.conftest import words
 
+from feedlens.llm import quality
 from feedlens.llm.decontamination import drop_leaks, find_leaks, short_items
 from feedlens.llm.language import identify, profiles
 from feedlens.llm.quality import score, train
@@ -123,3 +124,12 @@ def test_quality_on_held_out_texts(spark, make_docs):
     assert all((got[k] >= 0.3) == (k % 4 > 0) for k in range(300, 400))
     assert got[900] == got[901] and 0 <= got[900] <= 1
     assert score(docs, train(docs, labels.limit(0))).count() == 402
+
+
+def test_quality_is_fitted_by_a_task(spark, make_docs, monkeypatch):
+    monkeypatch.setattr(quality, "fit", None)  # the driver's; tasks import their own
+    docs = make_docs([(k, f"{'good' if k % 2 else 'bad'} text number {k}") for k in range(40)])
+    labels = spark.createDataFrame([(k, k % 2) for k in range(40)], "doc_id long, quality int")
+    scores = {r.doc_id: r.score for r in score(docs, train(docs, labels)).collect()}
+    assert min(scores[k] for k in range(1, 40, 2)) > max(scores[k] for k in range(0, 40, 2))
+    assert {r.score for r in score(docs, train(docs, labels.limit(0))).collect()} == {0.5}
